@@ -10,6 +10,7 @@ over the whole input, so filter after enriching, never before.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,3 +160,35 @@ def enrich(
     """
     enriched, _ = enrich_with_statistics(records, labels, config, validate, keep)
     return enriched
+
+
+ENRICHED_COLUMNS_SQL = (
+    "customer_id, age, gender, item_purchased, category, purchase_amount_usd, location, size, "
+    "color, season, review_rating, subscription_status, shipping_type, discount_applied, "
+    "promo_code_used, previous_purchases, payment_method, frequency_of_purchases, "
+    "discount_flag, promo_flag, subscriber_flag, purchase_freq_annual, est_annual_revenue, "
+    "promo_dependency_score, satisfaction_score, loyalty_index_a, loyalty_index_b, value_tier, "
+    "retention_risk, organic_buyer, segment"
+)
+
+
+def enrichment_ctes_sql(source: str = "shopper_records") -> str:
+    """The DuckDB reference enrichment as a ``WITH`` clause over relation ``source``.
+
+    It defines ``stats``, ``index_median`` and ``enriched`` (the 31 columns,
+    then ``exported_at`` and the three min-max scalings); append a ``SELECT``.
+    """
+    text = (Path(__file__).with_name("enriched_customers.sql")).read_text()
+    body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    return body.replace("__SOURCE__", source)
+
+
+def over_enriched_sql(query: str, source: str = "shopper_records") -> str:
+    """Run ``query``, written over a relation named ``customers``, on the reference enrichment."""
+    return (
+        f"{enrichment_ctes_sql(source)},\ncustomers AS (SELECT {ENRICHED_COLUMNS_SQL} FROM enriched)\n"
+        f"SELECT * FROM (\n{query}\n) q"
+    )
+
+
+ENRICHED_CUSTOMERS_SQL = f"{enrichment_ctes_sql()}\nSELECT {ENRICHED_COLUMNS_SQL} FROM enriched"

@@ -1,6 +1,7 @@
--- Enriched shopper rows in DuckDB SQL: the reference statement that the Spark
--- enrichment is tested against. __SOURCE__ names the input relation (the raw
--- shopper records, or any relation with the same columns).
+-- Enriched shopper rows in DuckDB SQL, as a chain of common table expressions
+-- ending in `stats`, `index_median` and `enriched`: the reference statements
+-- that the Spark enrichment is tested against. __SOURCE__ names the input
+-- relation (the raw shopper records, or any relation with the same columns).
 -- Quantiles are computed from row ranks with the interpolation
 -- (hi_rank - pos) * lo + (pos - lo_rank) * hi at pos = (n - 1) * p.
 WITH base AS (
@@ -80,6 +81,10 @@ scored AS (
       + 0.35::DOUBLE * (CAST(b2.purchase_freq_annual - s.freq_min AS DOUBLE)
                    / CAST(NULLIF(s.freq_max - s.freq_min, 0) AS DOUBLE))
       + 0.15::DOUBLE * CAST(b2.subscriber_flag AS DOUBLE) AS loyalty_index_a,
+    CAST(b2.previous_purchases - s.previous_min AS DOUBLE)
+      / CAST(NULLIF(s.previous_max - s.previous_min, 0) AS DOUBLE) AS norm_previous,
+    CAST(b2.purchase_freq_annual - s.freq_min AS DOUBLE)
+      / CAST(NULLIF(s.freq_max - s.freq_min, 0) AS DOUBLE) AS norm_freq,
     (b2.est_annual_revenue - s.revenue_min) / NULLIF(s.revenue_max - s.revenue_min, 0) AS norm_revenue,
     CASE WHEN b2.est_annual_revenue <= s.revenue_q1 THEN 'Low'
          WHEN b2.est_annual_revenue <= s.revenue_q2 THEN 'Medium'
@@ -101,7 +106,8 @@ index_median AS (
     FROM index_ranked
   ) t
   WHERE rn = lo_i + 1 OR rn = hi_i + 1
-)
+),
+enriched AS (
 SELECT
   customer_id, age, gender, item_purchased, category, purchase_amount_usd, location, size,
   color, season, review_rating, subscription_status, shipping_type, discount_applied,
@@ -119,5 +125,6 @@ SELECT
        WHEN loyalty_index_a >= m.m AND organic_buyer = 0 THEN 'Loyal Promo-Driven'
        WHEN loyalty_index_a < m.m AND organic_buyer = 1 THEN 'Casual Organic'
        WHEN loyalty_index_a < m.m AND organic_buyer = 0 THEN 'Casual Promo-Driven' END AS segment,
-  exported_at
+  exported_at, norm_previous, norm_freq, norm_revenue
 FROM scored LEFT JOIN index_median m ON TRUE
+)

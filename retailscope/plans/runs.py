@@ -15,14 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope import schema
 from retailscope.config import DEFAULT_CONFIG
 from retailscope.functions.scoring import age_band as age_band_column
 from retailscope.functions.scoring import min_max_norm
 from retailscope.operators import approx, quality
 from retailscope.operators.enrich import (
+    ENRICHED_COLUMNS_SQL,
+    ENRICHED_CUSTOMERS_SQL,
     base_features,
     check_edges,
     enrich,
+    enrichment_ctes_sql,
+    over_enriched_sql,
     scored_features,
     unmapped_frequency_labels,
 )
@@ -364,3 +369,116 @@ def approx_revenue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_customers(_records(spark, data_dir))
 
+
+
+# ---- reference statements (DuckDB SQL over the same tables) --------------------------
+#
+# Each constant states in SQL what the function of the same name returns; the
+# tests run both and compare. Queries with approximate or free-form output, and
+# the CSV parsers, are tested in other ways and have no statement here.
+
+LATEST_RECORDS_SQL = (
+    "(SELECT * FROM shopper_records "
+    "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY exported_at DESC) = 1)"
+)
+
+
+def _feature_sql(*columns: str, source: str = "shopper_records") -> str:
+    return f"{enrichment_ctes_sql(source)}\nSELECT customer_id, exported_at, {', '.join(columns)} FROM enriched"
+
+
+ENRICH_CUSTOMERS_SQL = ENRICHED_CUSTOMERS_SQL
+CUSTOMERS_VIEW_SQL = ENRICHED_CUSTOMERS_SQL
+WRITE_CUSTOMER_CSV_SQL = ENRICHED_CUSTOMERS_SQL
+ENRICH_LATEST_CUSTOMERS_SQL = (
+    f"{enrichment_ctes_sql(LATEST_RECORDS_SQL)}\nSELECT {ENRICHED_COLUMNS_SQL} FROM enriched"
+)
+LATEST_CUSTOMER_SNAPSHOT_SQL = f"SELECT * FROM {LATEST_RECORDS_SQL} s"
+IMPUTE_MEDIAN_SQL = _feature_sql("review_rating")
+YES_FLAGS_SQL = _feature_sql("discount_flag", "promo_flag", "subscriber_flag")
+ANNUAL_FREQUENCY_SQL = _feature_sql("frequency_of_purchases", "purchase_freq_annual")
+ANNUAL_REVENUE_SQL = _feature_sql("est_annual_revenue")
+PROMO_DEPENDENCY_SQL = _feature_sql("promo_dependency_score")
+ORGANIC_BUYER_SQL = _feature_sql("organic_buyer")
+SATISFACTION_SCORE_SQL = _feature_sql("satisfaction_score")
+MINMAX_SCALE_SQL = _feature_sql("norm_previous", "norm_freq", "norm_revenue")
+LOYALTY_INDEX_A_SQL = _feature_sql("loyalty_index_a")
+LOYALTY_INDEX_B_SQL = _feature_sql("loyalty_index_b")
+VALUE_TIER_SQL = _feature_sql("est_annual_revenue", "value_tier")
+RETENTION_RISK_SQL = _feature_sql("retention_risk")
+SEGMENT_SQL = _feature_sql("loyalty_index_a", "segment")
+AGE_BAND_SQL = """
+SELECT customer_id, exported_at, age,
+  CASE WHEN age < 30 THEN '18-29' WHEN age < 45 THEN '30-44' WHEN age < 60 THEN '45-59' ELSE '60+' END AS age_band
+FROM shopper_records
+"""
+FEATURE_STATISTICS_SQL = f"""{enrichment_ctes_sql()}
+SELECT s.rating_median, s.previous_min, s.previous_max, s.freq_min, s.freq_max,
+  s.revenue_min, s.revenue_q1, s.revenue_q2, s.revenue_q3, s.revenue_max, m.m AS loyalty_a_median
+FROM stats s LEFT JOIN index_median m ON TRUE
+"""
+TABLE_SHAPE_SQL = """
+SELECT 'input' AS stage, count(*) AS row_count, 19 AS column_count FROM shopper_records
+UNION ALL
+SELECT 'output', count(*), 31 FROM shopper_records
+"""
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for name in (*schema.RAW_NAMES, schema.EXPORTED_AT):
+        dtype = schema.TYPES[name].typeName()
+        missing = f"{name} IS NULL OR isnan({name})" if dtype == "double" else f"{name} IS NULL"
+        parts.append(f"SELECT 'raw' AS stage, '{name}' AS column_name, count_if({missing}) AS missing_count FROM shopper_records")
+    raw = "\nUNION ALL\n".join(parts)
+    imputed = (
+        "SELECT 'imputed', 'review_rating', CASE WHEN count_if(NOT (review_rating IS NULL OR isnan(review_rating))) > 0 "
+        "THEN 0 ELSE count(*) END FROM shopper_records"
+    )
+    return f"SELECT stage, column_name, CAST(missing_count AS BIGINT) AS missing_count FROM (\nSELECT * FROM ({raw}) r WHERE missing_count > 0\nUNION ALL\n{imputed}\n) t"
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+FLAG_VALUE_PROFILE_SQL = """
+SELECT column_name, raw_value, count(*) AS row_count,
+  CAST(raw_value IS NOT DISTINCT FROM 'Yes' AS INTEGER) AS counts_as_yes
+FROM (
+  SELECT 'discount_applied' AS column_name, discount_applied AS raw_value FROM shopper_records
+  UNION ALL SELECT 'promo_code_used', promo_code_used FROM shopper_records
+  UNION ALL SELECT 'subscription_status', subscription_status FROM shopper_records
+) a
+GROUP BY column_name, raw_value
+"""
+DUPLICATE_CUSTOMER_IDS_SQL = """
+SELECT customer_id, CAST(sum(copies) AS BIGINT) AS row_count, count(*) AS distinct_rows,
+  min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
+FROM (SELECT *, count(*) AS copies FROM shopper_records GROUP BY ALL) v
+GROUP BY customer_id
+HAVING sum(copies) >= 2
+"""
+REVENUE_STATS_SQL = over_enriched_sql(summaries.REVENUE_STATS_SQL)
+PROMO_DISTRIBUTION_SQL = over_enriched_sql(summaries.PROMO_DISTRIBUTION_SQL)
+LOYALTY_CORRELATION_SQL = over_enriched_sql(summaries.LOYALTY_CORRELATION_SQL)
+RISK_RATE_SQL = over_enriched_sql(summaries.RISK_RATE_SQL)
+ORGANIC_RATE_SQL = over_enriched_sql(summaries.ORGANIC_RATE_SQL)
+SEGMENT_SUMMARY_SQL = over_enriched_sql(summaries.SEGMENT_SUMMARY_SQL)
+SEGMENT_CONTRAST_SQL = over_enriched_sql(summaries.SEGMENT_CONTRAST_SQL)
+SEASON_TENURE_SQL = over_enriched_sql(summaries.SEASON_TENURE_SQL)
+GEO_ORGANIC_TOP_SQL = over_enriched_sql(summaries.GEO_ORGANIC_TOP_SQL)
+TIER_PROFILE_SQL = over_enriched_sql(reports.TIER_PROFILE_SQL)
+SEGMENT_REPEAT_PROFILE_SQL = over_enriched_sql(reports.SEGMENT_REPEAT_PROFILE_SQL)
+IDEAL_CUSTOMER_PROFILE_SQL = over_enriched_sql(reports.IDEAL_CUSTOMER_PROFILE_SQL)
+SEASON_CATEGORY_TENURE_SQL = over_enriched_sql(reports.SEASON_CATEGORY_TENURE_SQL)
+LOW_TENURE_ENTRY_POINTS_SQL = over_enriched_sql(reports.LOW_TENURE_ENTRY_POINTS_SQL)
+GEO_ORGANIC_INDEX_SQL = over_enriched_sql(reports.GEO_ORGANIC_INDEX_SQL)
+GEO_PROMO_HEAVY_SQL = over_enriched_sql(reports.GEO_PROMO_HEAVY_SQL)
+PROMO_SUNSET_CANDIDATES_SQL = over_enriched_sql(reports.PROMO_SUNSET_CANDIDATES_SQL)
+CATEGORY_FUNNEL_SQL = over_enriched_sql(reports.CATEGORY_FUNNEL_SQL)
+KPI_STRIP_SQL = over_enriched_sql(dashboard.KPI_STRIP_SQL)
+VALUE_PYRAMID_SQL = over_enriched_sql(dashboard.VALUE_PYRAMID_SQL)
+TIER_GAP_SQL = over_enriched_sql(dashboard.TIER_GAP_SQL)
+SEGMENT_CARDS_SQL = over_enriched_sql(dashboard.SEGMENT_CARDS_SQL)
+GEO_LEADERBOARD_SQL = over_enriched_sql(dashboard.GEO_LEADERBOARD_SQL)
+GEO_STANDOUT_SQL = over_enriched_sql(dashboard.GEO_STANDOUT_SQL)
+CATEGORY_CARDS_SQL = over_enriched_sql(dashboard.CATEGORY_CARDS_SQL)
+CATEGORY_EXTREMES_SQL = over_enriched_sql(dashboard.CATEGORY_EXTREMES_SQL)

@@ -40,7 +40,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
     The folder comes from ``spark.checkpoint.dir`` so that written tables land
     on shared storage that survives the loss of an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job outputs")
     return os.path.join(base, "retailscope", job)
