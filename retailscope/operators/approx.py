@@ -16,8 +16,9 @@ from retailscope.functions.scoring import value_tier
 
 # Rank error of percentile_approx is at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
+# Relative standard deviation of the distinct-count sketch: 2^15 registers, a
+# standard error of about 0.6%, so a 2% error bound holds at 3.5 sigma.
+DISTINCT_RSD = 0.0075
 
 
 def approx_revenue_quartiles(base: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> list[float | None]:

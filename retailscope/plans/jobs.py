@@ -100,7 +100,8 @@ def csv_export_job(
     written = read_enriched_csv(lines.sparkSession, path)
     shape = _shape(parsed, stats, written)
     if report:
-        log_summaries(written)
+        # The same rows as the CSV, recomputed from the Parquet copy of the parsed input.
+        log_summaries(enriched)
     return EnrichmentRun(written, stats, shape, path)
 
 
