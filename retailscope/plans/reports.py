@@ -12,6 +12,10 @@ rounded values. Ties in top-k reports go to the group keys ascending.
 
 Each report has its reference statement in DuckDB SQL over a relation named
 ``customers`` (the ``*_SQL`` constants), used by the tests.
+
+``location_discount_profile`` sits beside them: it needs only the raw Yes/No
+answers, so it runs on the shopper records without the enrichment's
+statistics passes, and its statement reads ``shopper_records``.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.config import DEFAULT_CONFIG, SegmentationConfig
+from retailscope.functions.flags import yes_flag
 from retailscope.functions.rounding import round_half_up
 from retailscope.functions.scoring import age_band
 
@@ -278,6 +283,48 @@ LIMIT 10
 """
 
 
+def location_discount_profile(records: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Discount and promo-code rates per location, and how often the two levers disagree.
+
+    Works on any table holding the raw answers (the shopper records or the
+    enriched table); a row disagrees when exactly one lever was used. Every
+    location is listed, largest disagreement first.
+    """
+    discount = yes_flag("discount_applied", config.yes_value)
+    promo = yes_flag("promo_code_used", config.yes_value)
+    disagree = (discount != promo).cast("int")
+    return (
+        records.select("location", discount.alias("d"), promo.alias("p"), disagree.alias("x"))
+        .groupBy("location")
+        .agg(
+            _rows().alias("total_customers"),
+            percent_rounded("d").alias("pct_discount"),
+            percent_rounded("p").alias("pct_promo_code"),
+            F.sum("x").alias("disagreeing_rows"),
+            percent_rounded("x").alias("pct_disagreeing"),
+        )
+        .orderBy(F.desc_nulls_last("pct_disagreeing"), F.asc_nulls_first("location"))
+    )
+
+
+LOCATION_DISCOUNT_PROFILE_SQL = """
+SELECT location,
+  count(*) AS total_customers,
+  CAST(round(CAST(avg(d) * 100 AS DECIMAL(28,9)), 1) AS DOUBLE) AS pct_discount,
+  CAST(round(CAST(avg(p) * 100 AS DECIMAL(28,9)), 1) AS DOUBLE) AS pct_promo_code,
+  CAST(sum(CASE WHEN d <> p THEN 1 ELSE 0 END) AS BIGINT) AS disagreeing_rows,
+  CAST(round(CAST(avg(CASE WHEN d <> p THEN 1 ELSE 0 END) * 100 AS DECIMAL(28,9)), 1) AS DOUBLE) AS pct_disagreeing
+FROM (
+  SELECT location,
+    CAST(discount_applied IS NOT DISTINCT FROM 'Yes' AS INTEGER) AS d,
+    CAST(promo_code_used IS NOT DISTINCT FROM 'Yes' AS INTEGER) AS p
+  FROM shopper_records
+) f
+GROUP BY location
+ORDER BY pct_disagreeing DESC NULLS LAST, location NULLS FIRST
+"""
+
+
 def promo_sunset_candidates(
     customers: DataFrame,
     min_revenue: float = 1000,

@@ -32,7 +32,7 @@ from retailscope.operators.enrich import (
     unmapped_frequency_labels,
 )
 from retailscope.operators.statistics import compute_feature_statistics
-from retailscope.plans import dashboard, jobs, reports, summaries
+from retailscope.plans import dashboard, jobs, migration, reports, summaries
 from retailscope.sources.csv_export import read_enriched_csv, write_enriched_csv
 from retailscope.sources.csv_lines import parse_export_lines, rejected_export_lines
 from retailscope.sources.tables import (
@@ -140,6 +140,12 @@ def enrich_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.enriched
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose segment or tier changed between their last two export versions."""
+    scored = enrich(_records(spark, data_dir), _labels(spark, data_dir), keep=[schema.EXPORTED_AT])
+    return migration.segment_migration(scored)
+
+
 # ---- profiling and cleaning --------------------------------------------------
 
 
@@ -311,6 +317,11 @@ def geo_promo_heavy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.geo_promo_heavy(customers(spark, data_dir))
 
 
+def location_discount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount, promo-code and disagreement rates per location, from the raw answers."""
+    return reports.location_discount_profile(_records(spark, data_dir))
+
+
 def promo_sunset_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.promo_sunset_candidates(customers(spark, data_dir))
 
@@ -472,6 +483,8 @@ SEASON_CATEGORY_TENURE_SQL = over_enriched_sql(reports.SEASON_CATEGORY_TENURE_SQ
 LOW_TENURE_ENTRY_POINTS_SQL = over_enriched_sql(reports.LOW_TENURE_ENTRY_POINTS_SQL)
 GEO_ORGANIC_INDEX_SQL = over_enriched_sql(reports.GEO_ORGANIC_INDEX_SQL)
 GEO_PROMO_HEAVY_SQL = over_enriched_sql(reports.GEO_PROMO_HEAVY_SQL)
+LOCATION_DISCOUNT_PROFILE_SQL = reports.LOCATION_DISCOUNT_PROFILE_SQL
+SEGMENT_MIGRATION_SQL = f"{enrichment_ctes_sql()},{migration.segment_migration_sql()}"
 PROMO_SUNSET_CANDIDATES_SQL = over_enriched_sql(reports.PROMO_SUNSET_CANDIDATES_SQL)
 CATEGORY_FUNNEL_SQL = over_enriched_sql(reports.CATEGORY_FUNNEL_SQL)
 KPI_STRIP_SQL = over_enriched_sql(dashboard.KPI_STRIP_SQL)
