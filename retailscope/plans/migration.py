@@ -2,8 +2,9 @@
 
 Every record version is scored with the whole-table statistics, as the
 enrichment scores every row. For each customer the newest version is compared
-with the one exported just before it, and only customers whose segment or
-tier differ are kept.
+with the one exported just before it: ``segment_migration`` lists the
+customers whose segment or tier differ, ``segment_transitions`` counts every
+such pair by previous and latest segment.
 
 Plan shape: both versions come from ``max(struct(exported_at, ...))``
 reductions, which pre-aggregate in every task. Finding the previous version
@@ -26,8 +27,8 @@ from retailscope.operators.snapshot import latest_per_customer
 VERSION_COLUMNS = ("customer_id", schema.EXPORTED_AT, "segment", "value_tier")
 
 
-def segment_migration(scored: DataFrame) -> DataFrame:
-    """One row per customer whose segment or tier changed between their last two export versions.
+def version_pairs(scored: DataFrame) -> DataFrame:
+    """Every customer with at least two export versions: the newest and the one before it.
 
     ``scored`` holds enriched rows that keep ``exported_at``. Copies of a
     version (same customer and export time) count once. A changed value
@@ -47,7 +48,6 @@ def segment_migration(scored: DataFrame) -> DataFrame:
     tier_changed = ~F.col("p.value_tier").eqNullSafe(F.col("n.value_tier"))
     return (
         p.join(n, F.col("p.customer_id") == F.col("n.customer_id"))
-        .filter(segment_changed | tier_changed)
         .select(
             F.col("n.customer_id").alias("customer_id"),
             F.col(f"p.{schema.EXPORTED_AT}").alias("previous_exported_at"),
@@ -62,20 +62,59 @@ def segment_migration(scored: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration_sql(enriched: str = "enriched") -> str:
-    """DuckDB statement of ``segment_migration`` over a relation of enriched rows with ``exported_at``."""
+def segment_migration(scored: DataFrame) -> DataFrame:
+    """One row per customer whose segment or tier changed between their last two export versions."""
+    pairs = version_pairs(scored)
+    return pairs.filter((F.col("segment_changed") == 1) | (F.col("tier_changed") == 1))
+
+
+def segment_transitions(scored: DataFrame) -> DataFrame:
+    """Customers with two or more versions, counted by previous and latest segment.
+
+    The diagonal holds customers who kept their segment. The groups are the
+    few segment pairs, so each task pre-aggregates its version pairs before
+    the small final merge.
+    """
+    return (
+        version_pairs(scored)
+        .groupBy("previous_segment", "latest_segment")
+        .agg(
+            F.count(F.lit(1)).alias("customer_count"),
+            F.sum("tier_changed").alias("tier_changed_count"),
+        )
+        .orderBy(F.asc_nulls_first("previous_segment"), F.asc_nulls_first("latest_segment"))
+    )
+
+
+def _version_pairs_ctes(enriched: str) -> str:
     return f"""
 versions AS (SELECT DISTINCT customer_id, exported_at, segment, value_tier FROM {enriched}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY exported_at DESC) AS version_rank
   FROM versions
-)
-SELECT n.customer_id,
-  p.exported_at AS previous_exported_at, n.exported_at AS latest_exported_at,
-  p.segment AS previous_segment, n.segment AS latest_segment,
-  p.value_tier AS previous_tier, n.value_tier AS latest_tier,
-  CAST(p.segment IS DISTINCT FROM n.segment AS INTEGER) AS segment_changed,
-  CAST(p.value_tier IS DISTINCT FROM n.value_tier AS INTEGER) AS tier_changed
-FROM ranked n JOIN ranked p ON n.customer_id = p.customer_id AND n.version_rank = 1 AND p.version_rank = 2
-WHERE p.segment IS DISTINCT FROM n.segment OR p.value_tier IS DISTINCT FROM n.value_tier
+),
+pairs AS (
+  SELECT n.customer_id,
+    p.exported_at AS previous_exported_at, n.exported_at AS latest_exported_at,
+    p.segment AS previous_segment, n.segment AS latest_segment,
+    p.value_tier AS previous_tier, n.value_tier AS latest_tier,
+    CAST(p.segment IS DISTINCT FROM n.segment AS INTEGER) AS segment_changed,
+    CAST(p.value_tier IS DISTINCT FROM n.value_tier AS INTEGER) AS tier_changed
+  FROM ranked n JOIN ranked p ON n.customer_id = p.customer_id AND n.version_rank = 1 AND p.version_rank = 2
+)"""
+
+
+def segment_migration_sql(enriched: str = "enriched") -> str:
+    """DuckDB statement of ``segment_migration``: CTEs over ``enriched`` rows with ``exported_at``, then a SELECT."""
+    return f"{_version_pairs_ctes(enriched)}\nSELECT * FROM pairs WHERE segment_changed = 1 OR tier_changed = 1\n"
+
+
+def segment_transitions_sql(enriched: str = "enriched") -> str:
+    """DuckDB statement of ``segment_transitions``, shaped like ``segment_migration_sql``."""
+    return f"""{_version_pairs_ctes(enriched)}
+SELECT previous_segment, latest_segment, count(*) AS customer_count,
+  CAST(sum(tier_changed) AS BIGINT) AS tier_changed_count
+FROM pairs
+GROUP BY previous_segment, latest_segment
+ORDER BY previous_segment NULLS FIRST, latest_segment NULLS FIRST
 """

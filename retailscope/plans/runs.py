@@ -146,6 +146,12 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.segment_migration(scored)
 
 
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with two or more versions, counted by previous and latest segment."""
+    scored = enrich(_records(spark, data_dir), _labels(spark, data_dir), keep=[schema.EXPORTED_AT])
+    return migration.segment_transitions(scored)
+
+
 # ---- profiling and cleaning --------------------------------------------------
 
 
@@ -485,6 +491,7 @@ GEO_ORGANIC_INDEX_SQL = over_enriched_sql(reports.GEO_ORGANIC_INDEX_SQL)
 GEO_PROMO_HEAVY_SQL = over_enriched_sql(reports.GEO_PROMO_HEAVY_SQL)
 LOCATION_DISCOUNT_PROFILE_SQL = reports.LOCATION_DISCOUNT_PROFILE_SQL
 SEGMENT_MIGRATION_SQL = f"{enrichment_ctes_sql()},{migration.segment_migration_sql()}"
+SEGMENT_TRANSITIONS_SQL = f"{enrichment_ctes_sql()},{migration.segment_transitions_sql()}"
 PROMO_SUNSET_CANDIDATES_SQL = over_enriched_sql(reports.PROMO_SUNSET_CANDIDATES_SQL)
 CATEGORY_FUNNEL_SQL = over_enriched_sql(reports.CATEGORY_FUNNEL_SQL)
 KPI_STRIP_SQL = over_enriched_sql(dashboard.KPI_STRIP_SQL)
