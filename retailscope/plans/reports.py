@@ -13,6 +13,7 @@ rounded values. Ties in top-k reports go to the group keys ascending.
 Each report has its reference statement in DuckDB SQL over a relation named
 ``customers`` (the ``*_SQL`` constants), used by the tests.
 
+``segment_location_mix`` adds the segment cross-tab per location.
 ``location_discount_profile`` sits beside them: it needs only the raw Yes/No
 answers, so it runs on the shopper records without the enrichment's
 statistics passes, and its statement reads ``shopper_records``.
@@ -325,6 +326,46 @@ ORDER BY pct_disagreeing DESC NULLS LAST, location NULLS FIRST
 """
 
 
+SEGMENT_COUNT_COLUMNS = ("loyal_organic", "loyal_promo_driven", "casual_organic", "casual_promo_driven")
+
+
+def segment_location_mix(customers: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Customers of each segment per location, and the share in the two loyal segments.
+
+    One column per segment in the order of ``config.segment_labels``; rows
+    without a segment count in the total only. The segment labels are fixed,
+    so the cross-tab is one grouped aggregate of conditional counts, with no
+    extra job to discover pivot values.
+    """
+    segment = F.col("segment")
+    loyal = F.coalesce(segment.isin(*config.segment_labels[:2]).cast("int"), F.lit(0))
+    counts = [
+        F.count_if(segment == F.lit(label)).alias(name)
+        for label, name in zip(config.segment_labels, SEGMENT_COUNT_COLUMNS, strict=True)
+    ]
+    return (
+        customers.select("location", "segment", loyal.alias("loyal"))
+        .groupBy("location")
+        .agg(_rows().alias("total_customers"), *counts, percent_rounded("loyal").alias("pct_loyal"))
+        .orderBy(F.asc_nulls_first("location"))
+    )
+
+
+SEGMENT_LOCATION_MIX_SQL = """
+SELECT location,
+  count(*) AS total_customers,
+  count_if(segment = 'Loyal Organic') AS loyal_organic,
+  count_if(segment = 'Loyal Promo-Driven') AS loyal_promo_driven,
+  count_if(segment = 'Casual Organic') AS casual_organic,
+  count_if(segment = 'Casual Promo-Driven') AS casual_promo_driven,
+  CAST(round(CAST(avg(CASE WHEN segment IN ('Loyal Organic', 'Loyal Promo-Driven') THEN 1 ELSE 0 END) * 100
+    AS DECIMAL(28,9)), 1) AS DOUBLE) AS pct_loyal
+FROM customers
+GROUP BY location
+ORDER BY location NULLS FIRST
+"""
+
+
 def promo_sunset_candidates(
     customers: DataFrame,
     min_revenue: float = 1000,

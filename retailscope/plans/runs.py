@@ -328,6 +328,11 @@ def location_discount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.location_discount_profile(_records(spark, data_dir))
 
 
+def segment_location_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of each segment per location, and the loyal share."""
+    return reports.segment_location_mix(customers(spark, data_dir))
+
+
 def promo_sunset_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.promo_sunset_candidates(customers(spark, data_dir))
 
@@ -490,6 +495,7 @@ LOW_TENURE_ENTRY_POINTS_SQL = over_enriched_sql(reports.LOW_TENURE_ENTRY_POINTS_
 GEO_ORGANIC_INDEX_SQL = over_enriched_sql(reports.GEO_ORGANIC_INDEX_SQL)
 GEO_PROMO_HEAVY_SQL = over_enriched_sql(reports.GEO_PROMO_HEAVY_SQL)
 LOCATION_DISCOUNT_PROFILE_SQL = reports.LOCATION_DISCOUNT_PROFILE_SQL
+SEGMENT_LOCATION_MIX_SQL = over_enriched_sql(reports.SEGMENT_LOCATION_MIX_SQL)
 SEGMENT_MIGRATION_SQL = f"{enrichment_ctes_sql()},{migration.segment_migration_sql()}"
 SEGMENT_TRANSITIONS_SQL = f"{enrichment_ctes_sql()},{migration.segment_transitions_sql()}"
 PROMO_SUNSET_CANDIDATES_SQL = over_enriched_sql(reports.PROMO_SUNSET_CANDIDATES_SQL)

@@ -18,7 +18,7 @@ from tests.compare import assert_rows_equal, duckdb_rows
 # label is missing or unknown, as the enrichment job does.
 VALIDATING = {
     "enrich_customers", "customers_view", "write_customer_csv", "enrich_latest_customers",
-    "segment_migration", "segment_transitions", "table_shape", "revenue_stats", "loyalty_correlation", "risk_rate", "segment_summary",
+    "segment_migration", "segment_transitions", "segment_location_mix", "table_shape", "revenue_stats", "loyalty_correlation", "risk_rate", "segment_summary",
     "segment_contrast", "season_tenure", "geo_organic_top", "tier_profile",
     "segment_repeat_profile", "ideal_customer_profile", "season_category_tenure",
     "low_tenure_entry_points", "geo_organic_index", "geo_promo_heavy",
