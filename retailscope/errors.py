@@ -10,13 +10,17 @@ class EnrichmentError(ValueError):
 class UnmappedFrequencyError(EnrichmentError):
     """Some frequency labels have no annual purchase count.
 
-    ``labels`` holds ``(label, row_count)`` pairs; a missing label is ``None``.
+    ``labels`` holds ``(label, row_count)`` pairs, most rows first; a missing
+    label is ``None``. ``more`` is true when further labels exist beyond
+    those listed.
     """
 
-    def __init__(self, labels: list[tuple[str | None, int]]):
+    def __init__(self, labels: list[tuple[str | None, int]], more: bool = False):
         self.labels = labels
+        self.more = more
         shown = ", ".join(f"{label!r}: {count}" for label, count in labels)
-        super().__init__(f"Unmapped frequency labels (label: rows): {shown}")
+        tail = ", and more" if more else ""
+        super().__init__(f"Unmapped frequency labels (label: rows): {shown}{tail}")
 
 
 class RepeatedQuartileEdgesError(EnrichmentError):

@@ -70,11 +70,17 @@ def unmapped_frequency_labels(base: DataFrame) -> DataFrame:
     )
 
 
-def check_labels(base: DataFrame, stats: FeatureStatistics) -> None:
-    """Raise ``UnmappedFrequencyError``, naming each bad label, if any label has no count."""
+# Most unmapped labels named in the error; ``unmapped_frequency_labels`` lists them all.
+MAX_LISTED_LABELS = 1_000
+
+
+def check_labels(base: DataFrame, stats: FeatureStatistics, max_listed: int = MAX_LISTED_LABELS) -> None:
+    """Raise ``UnmappedFrequencyError``, naming the most frequent bad labels, if any label has no count."""
     if stats.unmapped_rows:
-        rows = unmapped_frequency_labels(base).orderBy(F.desc("row_count"), "label").collect()
-        raise UnmappedFrequencyError([(r["label"], r["row_count"]) for r in rows])
+        ordered = unmapped_frequency_labels(base).orderBy(F.desc("row_count"), F.asc_nulls_first("label"))
+        rows = ordered.limit(max_listed + 1).collect()
+        pairs = [(r["label"], r["row_count"]) for r in rows[:max_listed]]
+        raise UnmappedFrequencyError(pairs, more=len(rows) > max_listed)
 
 
 def check_edges(stats: FeatureStatistics) -> None:
