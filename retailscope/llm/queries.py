@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm.repeats import remove_repeats
+from retailscope.llm.shingle_join import near_duplicates
 from retailscope.llm.storage import documents
 
 
@@ -13,3 +14,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of 20 or more words that occur earlier, as digests."""
     kept = remove_repeats(documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their five-word shingles."""
+    return near_duplicates(documents(spark, data_dir))

@@ -15,9 +15,8 @@ import numpy as np
 #: Bytes of text hashed at once; the working arrays take about 60 times as much.
 CHUNK_BYTES = 1 << 20
 
-# Hashes wrap around on purpose; array arithmetic does so silently.
 _BYTE_BASE = 0x9E3779B97F4A7C15
-_WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
+_WORD_BASE = 0xD6E8FEB86659FD93
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
@@ -51,19 +50,21 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * down[starts]), starts
 
 
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(_WORD_BASE, exponent, 1 << 64))
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` words that start at each word, while that many are left."""
     total, done = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64), 0
-    block, length, power = words, 1, _WORD_BASE
-    factor = np.uint64(1)
+    block, length = words, 1
     while length <= size:
         if size & length:
-            total += factor * block[done : done + len(total)]
+            total += _power(done) * block[done : done + len(total)]
             done += length
-            factor = factor * power
         if len(block) > length:
-            block = block[:-length] + power * block[length:]
-        length, power = length * 2, power * power
+            block = block[:-length] + _power(length) * block[length:]
+        length *= 2
     return mix(total)
 
 
