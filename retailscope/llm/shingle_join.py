@@ -6,11 +6,16 @@ nodes: two consecutive shingles of a path, with the documents that pass there.
 Documents that share a node are compared unless their positions in it and the
 lengths that remain rule out the wanted similarity.
 
-Equal sets are one member of the tree. Comparison goes in two steps, so that a
-large group of near copies needs few comparisons: first each member with the
-smallest document of its nodes, then, in nodes whose members aren't connected
-yet, members of different groups that share enough of their paths. Every link
-is confirmed on the whole texts.
+Equal sets are one member of the tree. Shingles that no other member of a
+shared node has can't be part of any overlap, so a count of them bounds each
+member's similarity to all others. In a large group of copies, each altered in
+places of its own, that leaves those close enough to the original, which is the
+member with the largest share of common shingles.
+
+Comparison goes in two steps, so that such groups need few comparisons: first
+each member with the most common member of its nodes, then, in nodes whose
+members aren't connected yet, members of different groups that share enough of
+their paths. Every link is confirmed on the whole texts.
 
 Similar documents share a node almost surely: with a similarity of 0.8, a pair
 whose union has more shingles than a path is missed with a probability of
@@ -68,11 +73,25 @@ def _paths(docs: DataFrame, words_each: int) -> DataFrame:
     return texts.mapInArrow(paths, "doc_id long, size long, set binary, path array<long>")
 
 
-def _possible(a: str, b: str, percent: int) -> Column:
-    """Whether members that meet at places ``at`` of their paths can be similar enough."""
-    size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("size", "at") for x in (a, b))
+def _possible(percent: int) -> Column:
+    """Whether members a and b, which meet at places ``at`` of their paths, can be similar enough."""
+    size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("size", "at") for x in "ab")
     most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
-    return (100 + percent) * most >= percent * (size_a + size_b)
+    return (100 + percent) * F.least(most, "a.common", "b.common") >= percent * (size_a + size_b)
+
+
+def _common(texts: DataFrame, words_each: int) -> DataFrame:
+    """How many of each document's shingles other documents among ``texts`` have as well."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, found in zip(batch.column(0), shingle_sets(batch.column(1).to_pylist(), words_each), strict=True):
+                ids = pa.array(np.full(len(found), doc_id.as_py()), pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, pa.array(found.view(np.int64))], names=["doc_id", "shingle"])
+
+    owners = texts.mapInArrow(shingles, "doc_id long, shingle long").groupBy("shingle")
+    owners = owners.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
+    return owners.where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -118,15 +137,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words_each: int = 5) ->
         F.posexplode(F.expr("transform(slice(m.path, 2, size(m.path)), (x, i) -> xxhash64(x, m.path[i]))")).alias("at", "node"),
         F.col("m.doc_id").alias("doc_id"),
         F.col("m.size").alias("size"),
-    ).select("node", F.struct("doc_id", "size", "at").alias("a"))
-    shared = nodes.groupBy("node").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(nodes.join(shared, "node"), "nodes")
+    )
+    several = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(nodes.join(several, "node", "left_semi"), "nodes")
 
-    met = shared.select(F.col("a.doc_id").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    texts = stored(texts.join(met, "doc_id", "left_semi"), "texts")
+    texts = stored(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+
+    common = F.col("size") - F.coalesce("own", F.lit(0))
+    shared = shared.join(_common(texts, words_each), "doc_id", "left").withColumn("common", common)
+    shared = shared.where(100 * F.col("common") >= percent * F.col("size"))
+    shared = stored(shared.select("node", F.struct("doc_id", "size", "at", "common").alias("a")), "common-nodes")
+    centre = F.max_by("a", F.struct(F.col("a.common") / F.col("a.size"), -F.col("a.doc_id"))).alias("b")
+    meetings = shared.join(shared.groupBy("node").agg(centre), "node")
 
-    first = _pairs(shared.where(F.col("a.doc_id") != F.col("b.doc_id")).where(_possible("a", "b", percent)))
+    first = _pairs(meetings.where(F.col("a.doc_id") != F.col("b.doc_id")).where(_possible(percent)))
     groups = connected_components(_similar(first, texts, words_each, percent))
 
     grouped = shared.select("node", "a", F.col("a.doc_id").alias("doc_id")).join(
@@ -141,7 +166,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words_each: int = 5) ->
     second = (
         a.join(b, "node")
         .where("component_a < component_b")
-        .where(_possible("a", "b", percent))
+        .where(_possible(percent))
         .where(F.size(F.array_intersect("path_a", "path_b")) >= fewest)
     )
     links = groups.union(_similar(_pairs(second), texts, words_each, percent))
