@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope.llm.byte_pairs import decode_documents, encode_documents, read_ranks
+from retailscope.llm.language_id import predict_languages, train_language_model
 from retailscope.llm.repeats import remove_repeats
 from retailscope.llm.shingle_join import near_duplicates
 from retailscope.llm.storage import documents
+from retailscope.llm.toxicity import score_severity, train_severity
+from retailscope.sources.tables import table_path
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +23,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their five-word shingles."""
     return near_duplicates(documents(spark, data_dir))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes that they decode to."""
+    ranks = read_ranks()
+    rows = decode_documents(encode_documents(documents(spark, data_dir), ranks), ranks)
+    digests = (F.sha2(column, 256).alias(name) for column, name in (("ids", "ids_sha256"), ("decoded", "decoded_sha256")))
+    return rows.select("doc_id", "n_tokens", *digests)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is held out of the training."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = predict_languages(docs, train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity grade of each document, learned from the labelled ones."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return score_severity(docs, train_severity(docs, labels))
