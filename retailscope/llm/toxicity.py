@@ -23,8 +23,10 @@ from retailscope.llm.storage import stored
 TRAINING_DOCUMENTS = 5_000
 #: Features with a weight: those whose documents are toxic most or least often.
 FEATURES = 2_048
-#: Documents of the training sample that a feature occurs in at least.
+#: A feature occurs in so many documents of the training sample at least, and in so large a
+#: share of its toxic documents' number. Fewer may all be copies of one text.
 LEAST_DOCUMENTS = 5
+LEAST_SHARE = 0.03
 STEMS = (4, 5)
 #: Share of toxic documents from which on a feature counts towards the grade of a training document.
 TELLING = 0.9
@@ -52,31 +54,28 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _ordinal_regression(rows, columns, grades, weight, features, *, penalty=2e-4, rate=0.5, steps=400):
+def _ordinal_regression(rows, columns, grades, weight, features, *, penalty=3e-5, rate=0.05, steps=600):
     """Weights and thresholds for documents that have feature columns[i] in row rows[i]."""
-    w, theta = np.zeros(features), np.linspace(1, 2, grades.max())
-    squares_w, squares_t = np.full(features, 1e-8), np.full(len(theta), 1e-8)
-    weight = weight / weight.sum()
-    for _ in range(steps):
-        score = np.bincount(rows, w[columns], len(grades))
+    steps_up = grades.max()
+    values = np.concatenate([np.zeros(features), np.linspace(1, 2, steps_up)])
+    mean, square = np.zeros_like(values), np.zeros_like(values)
+    weight, documents = weight / weight.sum(), np.arange(len(grades))
+    for step in range(1, steps + 1):
+        score = np.bincount(rows, values[columns], len(grades))
         # Probability of a grade up to each document's own, and of a lower one.
-        below = np.column_stack([np.zeros(len(score)), _logistic(theta - score[:, None]), np.ones(len(score))])
-        high, low = below[np.arange(len(grades)), grades + 1], below[np.arange(len(grades)), grades]
-        own = np.maximum(high - low, 1e-9)
-        to_w = np.bincount(columns, (weight * (1 - high - low))[rows], features)
-        to_t = np.array(
-            [
-                np.sum(weight * (np.where(grades == k + 1, low * (1 - low), 0) - np.where(grades == k, high * (1 - high), 0)) / own)
-                for k in range(len(theta))
-            ]
-        )
-        squares_w += to_w**2
-        squares_t += to_t**2
-        step = rate / np.sqrt(squares_w)
-        w = w - step * to_w
-        w = np.sign(w) * np.maximum(np.abs(w) - step * penalty, 0)
-        theta = np.sort(theta - rate * to_t / np.sqrt(squares_t))
-    return w, theta
+        below = np.column_stack([np.zeros(len(score)), _logistic(values[features:] - score[:, None]), np.ones(len(score))])
+        high, low = below[documents, grades + 1], below[documents, grades]
+        pull = weight / np.maximum(high - low, 1e-9)
+        up, down = np.bincount(grades, pull * high * (1 - high), steps_up + 1), np.bincount(grades, pull * low * (1 - low), steps_up + 1)
+        slope = np.concatenate([np.bincount(columns, (weight * (1 - high - low))[rows], features), down[1:] - up[:-1]])
+        mean = 0.9 * mean + 0.1 * slope
+        square = 0.99 * square + 0.01 * slope**2
+        size = rate / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        values = values - size * mean / (1 - 0.9**step)
+        shrink = np.minimum(size * penalty, rate)
+        values[:features] = np.sign(values[:features]) * np.maximum(np.abs(values[:features]) - shrink[:features], 0)
+        values[features:] = np.sort(values[features:])
+    return values[:features], values[features:]
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SeverityModel | None:
@@ -105,8 +104,9 @@ def train_severity(docs: DataFrame, labels: DataFrame, training_documents: int =
 
     found = sample.select("text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(features, "toxic long, features array<string>")
     counts = found.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-    counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= LEAST_DOCUMENTS)
-    usual = sample.agg(F.avg("toxic")).first()[0]
+    size, usual = sample.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
+    least = max(LEAST_DOCUMENTS, LEAST_SHARE * size * usual)
+    counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= least)
     distance = F.abs(F.col("toxic") - usual * F.col("n")) / F.sqrt("n")
     kept = counts.orderBy(distance.desc(), "feature").limit(FEATURES).collect()
     vocabulary = {r.feature: i for i, r in enumerate(kept)}
