@@ -11,16 +11,13 @@ class UnmappedFrequencyError(EnrichmentError):
     """Some frequency labels have no annual purchase count.
 
     ``labels`` holds ``(label, row_count)`` pairs, most rows first; a missing
-    label is ``None``. ``more`` is true when further labels exist beyond
-    those listed.
+    label is ``None``.
     """
 
-    def __init__(self, labels: list[tuple[str | None, int]], more: bool = False):
+    def __init__(self, labels: list[tuple[str | None, int]]):
         self.labels = labels
-        self.more = more
         shown = ", ".join(f"{label!r}: {count}" for label, count in labels)
-        tail = ", and more" if more else ""
-        super().__init__(f"Unmapped frequency labels (label: rows): {shown}{tail}")
+        super().__init__(f"Unmapped frequency labels (label: rows): {shown}")
 
 
 class RepeatedQuartileEdgesError(EnrichmentError):

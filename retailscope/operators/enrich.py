@@ -70,17 +70,12 @@ def unmapped_frequency_labels(base: DataFrame) -> DataFrame:
     )
 
 
-# Most unmapped labels named in the error; ``unmapped_frequency_labels`` lists them all.
-MAX_LISTED_LABELS = 1_000
-
-
-def check_labels(base: DataFrame, stats: FeatureStatistics, max_listed: int = MAX_LISTED_LABELS) -> None:
-    """Raise ``UnmappedFrequencyError``, naming the most frequent bad labels, if any label has no count."""
-    if stats.unmapped_rows:
-        ordered = unmapped_frequency_labels(base).orderBy(F.desc("row_count"), F.asc_nulls_first("label"))
-        rows = ordered.limit(max_listed + 1).collect()
-        pairs = [(r["label"], r["row_count"]) for r in rows[:max_listed]]
-        raise UnmappedFrequencyError(pairs, more=len(rows) > max_listed)
+def check_labels(base: DataFrame) -> None:
+    """Raise ``UnmappedFrequencyError``, naming every label without an annual count, if there are any."""
+    ordered = unmapped_frequency_labels(base).orderBy(F.desc("row_count"), F.asc_nulls_first("label"))
+    pairs = [(r["label"], r["row_count"]) for r in ordered.toLocalIterator()]
+    if pairs:
+        raise UnmappedFrequencyError(pairs)
 
 
 def check_edges(stats: FeatureStatistics) -> None:
@@ -92,7 +87,8 @@ def check_edges(stats: FeatureStatistics) -> None:
 
 def check_statistics(base: DataFrame, stats: FeatureStatistics) -> None:
     """Raise before anything is written if labels are unmapped or quartile edges repeat."""
-    check_labels(base, stats)
+    if stats.unmapped_rows:
+        check_labels(base)
     check_edges(stats)
 
 
@@ -139,11 +135,10 @@ def enrich_with_statistics(
     config: SegmentationConfig = DEFAULT_CONFIG,
     validate: bool = True,
     keep: Sequence[str] = (),
-    approximate: bool = False,
 ) -> tuple[DataFrame, FeatureStatistics]:
     """Enriched rows (31 columns, then ``keep``) and the statistics they were scored with."""
     base = base_features(records, labels, config, keep)
-    stats = compute_feature_statistics(base, config, approximate)
+    stats = compute_feature_statistics(base, config)
     if validate:
         check_statistics(base, stats)
     scored = scored_features(base, stats, config)

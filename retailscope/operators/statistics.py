@@ -1,33 +1,14 @@
 """Whole-table statistics that the enrichment feeds back into every row.
 
-Two aggregation passes over only the columns they need:
-
-1. rating median, bounds of previous purchases and annual frequency, revenue
-   quantiles, and the count of unmapped frequency labels;
-2. the median of loyalty index A, which depends on the bounds of pass 1.
-
-Each pass is one global aggregate: partial aggregation in every task, then a
-merge of small buffers. The exact medians and quartiles (Spark's
-``percentile``) keep one counter per distinct value, so their buffers grow
-with the number of distinct ratings, indices or revenues, not with rows;
-ratings and index A have a few hundred distinct values at most. For revenue
-on a domain with unbounded distinct values, ``approximate`` switches to
-``percentile_approx`` (see ``retailscope.operators.approx``).
-
-The second pass is usually avoided: index A depends on a row only through
-(previous purchases, annual frequency, subscriber flag), whose distinct
-combinations are few. Their counts are aggregated in a job that runs
-concurrently with pass 1, and the exact median of index A is then the
-count-weighted median over that small histogram, with the same double
-arithmetic and interpolation as Spark's ``percentile``. Only when the
-histogram exceeds ``MAX_INDEX_HISTOGRAM`` combinations does a second pass
-over the data run.
+Exact medians and quartiles are taken from counts of equal values, which are
+summed by value in all tasks before one task sees them: that task gets a row
+for each distinct value, however many tasks read the table. The median of
+loyalty index A depends on bounds that the first job finds, so it takes a
+second one, over counts of the few columns that the index is made of.
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +19,6 @@ from retailscope.config import DEFAULT_CONFIG, SegmentationConfig
 from retailscope.functions.scoring import min_max_norm, weighted_sum
 
 APPROX_ACCURACY = 10_000
-# Largest (previous, frequency, subscriber) histogram taken to the driver.
-MAX_INDEX_HISTOGRAM = 100_000
 INDEX_KEYS = ["previous_purchases", "purchase_freq_annual", "subscriber_flag"]
 
 
@@ -88,56 +67,10 @@ STATISTICS_SCHEMA = T.StructType(
 )
 
 
-def _quartiles(revenue: str, approximate: bool):
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    if approximate:
-        return F.percentile_approx(revenue, probs, APPROX_ACCURACY)
-    return F.percentile(revenue, probs)
-
-
-def _norm_value(x, low, high):
-    if x is None or low is None or high is None or high == low:
-        return None
-    return float(x - low) / float(high - low)
-
-
-def index_a_value(previous, freq, subscriber, bounds, config: SegmentationConfig = DEFAULT_CONFIG):
-    """Index A of one (previous, frequency, subscriber) combination, as the Column computes it."""
-    p_min, p_max, f_min, f_max = bounds
-    terms = [_norm_value(previous, p_min, p_max), _norm_value(freq, f_min, f_max), subscriber]
-    if any(t is None for t in terms):
-        return None
-    total = None
-    for term, weight in zip(terms, config.loyalty_a_weights, strict=True):
-        part = float(weight) * float(term)
-        total = part if total is None else total + part
-    return total
-
-
-def weighted_median(value_counts: list[tuple[float, int]]) -> float | None:
-    """Exact median of values given with multiplicities, interpolated as Spark's ``percentile``."""
-    counts: dict[float, int] = {}
-    for value, n in value_counts:
-        if value is not None and n:
-            counts[value] = counts.get(value, 0) + n
-    total = sum(counts.values())
-    if total == 0:
-        return None
-    position = (total - 1) * 0.5
-    lower, higher = math.floor(position), math.ceil(position)
-    ordered = sorted(counts.items())
-    low_value = high_value = None
-    seen = 0
-    for value, n in ordered:
-        if low_value is None and seen + n > lower:
-            low_value = value
-        if seen + n > higher:
-            high_value = value
-            break
-        seen += n
-    if higher == lower or low_value == high_value:
-        return low_value
-    return (higher - position) * low_value + (position - lower) * high_value
+def exact_percentiles(df: DataFrame, column: str, shares: list[float], name: str) -> DataFrame:
+    """One row with the interpolated percentiles of the present values, as an array."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.percentile(column, F.array(*map(F.lit, shares)), F.col("n")).alias(name))
 
 
 def loyalty_index_a(
@@ -157,50 +90,38 @@ def loyalty_index_a(
 def compute_feature_statistics(
     base: DataFrame,
     config: SegmentationConfig = DEFAULT_CONFIG,
-    approximate: bool = False,
     loyalty_median: bool = True,
 ) -> FeatureStatistics:
-    """Run both passes over a frame of base features (see ``enrich.base_features``).
+    """Statistics of a frame of base features (see ``enrich.base_features``).
 
-    With ``loyalty_median=False`` the second pass is skipped and
+    With ``loyalty_median=False`` the second job is skipped and
     ``loyalty_a_median`` is left as ``None``.
     """
-    first_pass = base.agg(
-        F.median("review_rating").alias("rating_median"),
+    bounds = base.agg(
         F.min("previous_purchases").alias("previous_min"),
         F.max("previous_purchases").alias("previous_max"),
         F.min("purchase_freq_annual").alias("freq_min"),
         F.max("purchase_freq_annual").alias("freq_max"),
         F.min("est_annual_revenue").alias("revenue_min"),
-        _quartiles("est_annual_revenue", approximate).alias("revenue_q"),
         F.max("est_annual_revenue").alias("revenue_max"),
         F.count_if(F.col("purchase_freq_annual").isNull()).alias("unmapped_rows"),
         F.count(F.lit(1)).alias("row_count"),
     )
-    use_histogram = loyalty_median and not approximate
-    histogram = base.groupBy(*INDEX_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        first_job = pool.submit(first_pass.first)
-        hist_job = pool.submit(histogram.limit(MAX_INDEX_HISTOGRAM + 1).collect) if use_histogram else None
-        first = first_job.result()
-        hist_rows = hist_job.result() if hist_job is not None else None
-    quartiles = first["revenue_q"] or [None, None, None]
-    index_a = loyalty_index_a(
-        first["previous_min"], first["previous_max"], first["freq_min"], first["freq_max"], config
+    # Each side of these joins is a single row.
+    first = (
+        bounds.crossJoin(exact_percentiles(base, "review_rating", [0.5], "rating"))
+        .crossJoin(exact_percentiles(base, "est_annual_revenue", [0.25, 0.5, 0.75], "revenue_q"))
+        .first()
     )
+    quartiles = first["revenue_q"] or [None, None, None]
     median_a_value = None
     if loyalty_median:
-        if hist_rows is not None and len(hist_rows) <= MAX_INDEX_HISTOGRAM:
-            bounds = (first["previous_min"], first["previous_max"], first["freq_min"], first["freq_max"])
-            median_a_value = weighted_median(
-                [(index_a_value(r[0], r[1], r[2], bounds, config), r["n"]) for r in hist_rows]
-            )
-        elif approximate:
-            median_a_value = base.agg(F.percentile_approx(index_a, F.lit(0.5), APPROX_ACCURACY).alias("m")).first()["m"]
-        else:
-            median_a_value = base.agg(F.median(index_a).alias("m")).first()["m"]
+        index_a = loyalty_index_a(first["previous_min"], first["previous_max"], first["freq_min"], first["freq_max"], config)
+        counts = base.groupBy(*INDEX_KEYS).agg(F.count(F.lit(1)).alias("n")).select(index_a.alias("index_a"), "n")
+        counts = counts.where("index_a is not null").groupBy("index_a").agg(F.sum("n").alias("n"))
+        median_a_value = counts.agg(F.percentile("index_a", F.lit(0.5), F.col("n")).alias("m")).first()["m"]
     return FeatureStatistics(
-        rating_median=first["rating_median"],
+        rating_median=(first["rating"] or [None])[0],
         previous_min=first["previous_min"],
         previous_max=first["previous_max"],
         freq_min=first["freq_min"],

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.config import DEFAULT_CONFIG, SegmentationConfig
-from retailscope.operators.enrich import enrich_with_statistics
+from retailscope.operators.enrich import base_features, check_labels, enrich_with_statistics
 from retailscope.operators.quality import table_shape
 from retailscope.operators.snapshot import latest_per_customer
 from retailscope.operators.statistics import FeatureStatistics
@@ -90,9 +90,10 @@ def csv_export_job(
     """Parse raw export lines, quarantine malformed ones, enrich, and write the enriched CSV.
 
     Raises ``UnmappedFrequencyError`` (listing each label and its count) before
-    the CSV is written if any parsed row has a missing or unknown frequency.
+    anything is written if any parsed row has a missing or unknown frequency.
     """
     records, rejects = split_export_lines(lines)
+    check_labels(base_features(records, labels, config))
     write_versioned(rejects, os.path.join(out_dir, "rejected_lines"), "parquet")
     parsed = write_table(records, os.path.join(out_dir, "parsed_records"))
     enriched, stats = enrich_with_statistics(parsed, labels, config, validate=True)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from retailscope.errors import RepeatedQuartileEdgesError, UnmappedFrequencyError
 from retailscope.functions.scoring import age_band
 from retailscope.operators.enrich import base_features, check_labels, enrich, unmapped_frequency_labels
-from retailscope.operators.statistics import compute_feature_statistics
 from retailscope.operators.quality import null_profile
 from retailscope.plans import reports, summaries
 from tests.builders import labels, records
@@ -35,20 +34,13 @@ def test_unknown_and_missing_labels_are_listed_and_stop_the_run(spark):
     assert {label for label, _ in err.value.labels} == {"Daily", "weekly", None}
 
 
-def test_error_names_the_most_frequent_unmapped_labels_only(spark):
-    # Made-up bad labels: "Daily" on three rows, then five labels on one row each.
-    rows = _spread(8) + [{"frequency_of_purchases": "Daily"}] * 3
-    rows += [{"frequency_of_purchases": f"Label {i}"} for i in range(5)]
-    base = base_features(records(spark, rows), labels(spark))
-    stats = compute_feature_statistics(base)
+def test_error_names_every_unmapped_label(spark):
+    # Made-up bad labels: "Daily" on three rows, then 1,200 labels on one row each.
+    rows = [{"frequency_of_purchases": "Daily"}] * 3 + [{"frequency_of_purchases": f"Label {i}"} for i in range(1200)]
     with pytest.raises(UnmappedFrequencyError) as err:
-        check_labels(base, stats, max_listed=2)
-    assert err.value.labels == [("Daily", 3), ("Label 0", 1)]
-    assert err.value.more
-    assert unmapped_frequency_labels(base).count() == 6
-    with pytest.raises(UnmappedFrequencyError) as err:
-        check_labels(base, stats, max_listed=6)
-    assert len(err.value.labels) == 6 and not err.value.more
+        check_labels(base_features(records(spark, rows), labels(spark)))
+    assert err.value.labels[0] == ("Daily", 3)
+    assert len(err.value.labels) == 1201
 
 
 def test_nan_rating_counts_as_missing_and_is_imputed(spark):

@@ -1,36 +1,35 @@
-"""The histogram median of loyalty index A equals Spark's exact median over the rows."""
+"""Medians and quartiles from counted values equal those over the rows."""
 
 from __future__ import annotations
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import random
+
 from pyspark.sql import functions as F
 
-from retailscope.operators.statistics import index_a_value, loyalty_index_a, weighted_median
-
-triples = st.lists(
-    st.tuples(st.integers(0, 60), st.sampled_from([1, 4, 12, 26, 52, None]), st.integers(0, 1)),
-    min_size=1,
-    max_size=60,
-)
-
-
-@settings(max_examples=25, deadline=None)
-@given(rows=triples)
-def test_histogram_median_is_the_row_median(spark, rows):
-    df = spark.createDataFrame(rows, "previous_purchases int, purchase_freq_annual int, subscriber_flag int")
-    b = df.agg(F.min("previous_purchases"), F.max("previous_purchases"), F.min("purchase_freq_annual"), F.max("purchase_freq_annual")).first()
-    bounds = tuple(b)
-    expected = df.agg(F.median(loyalty_index_a(*bounds)).alias("m")).first()["m"]
-    hist = {}
-    for r in rows:
-        hist[r] = hist.get(r, 0) + 1
-    got = weighted_median([(index_a_value(p, f, s, bounds), n) for (p, f, s), n in hist.items()])
-    assert got == expected
-
-
-def test_weighted_median_interpolates():
-    assert weighted_median([(1.0, 1), (2.0, 1), (2.0, 1), (9.0, 1)]) == 2.0
-    assert weighted_median([(1.0, 2), (3.0, 2)]) == 2.0
-    assert weighted_median([(None, 3)]) is None
-    assert weighted_median([(5.0, 1)]) == 5.0
+from retailscope.operators.enrich import base_features
+from retailscope.operators.statistics import compute_feature_statistics, exact_percentiles, loyalty_index_a
+from tests.builders import labels, records
+
+
+def test_statistics_match_percentiles_over_rows(spark):
+    rnd = random.Random(7)
+    kinds = ["Weekly", "Monthly", "Quarterly", "Annually"]
+    rows = [
+        {
+            "purchase_amount_usd": float(rnd.randint(20, 60)),
+            "previous_purchases": rnd.choice([None, *range(1, 40)]),
+            "review_rating": rnd.choice([None, float("nan"), 2.5, 3.1, 4.4, 5.0]),
+            "frequency_of_purchases": rnd.choice(kinds),
+        }
+        for _ in range(301)
+    ]
+    base = base_features(records(spark, rows), labels(spark)).cache()
+    stats = compute_feature_statistics(base)
+    index_a = loyalty_index_a(stats.previous_min, stats.previous_max, stats.freq_min, stats.freq_max)
+    quartiles = F.percentile("est_annual_revenue", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    expected = base.agg(F.median("review_rating"), quartiles, F.median(index_a)).first()
+    assert (stats.rating_median, [stats.revenue_q1, stats.revenue_q2, stats.revenue_q3], stats.loyalty_a_median) == tuple(expected)
+
+
+def test_percentiles_of_no_values(spark):
+    assert exact_percentiles(spark.createDataFrame([(None,)], "x double"), "x", [0.5], "m").first()["m"] is None
