@@ -47,7 +47,10 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def new_version() -> str:
-    return f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    """A name that sorts after those made earlier, to the nanosecond."""
+    now = time.time_ns()
+    seconds = time.strftime("%Y%m%d%H%M%S", time.gmtime(now // 10**9))
+    return f"v{seconds}{now % 10**9:09d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_versioned(df: DataFrame, out_dir: str, fmt: str = "parquet", **options) -> str:

@@ -10,7 +10,7 @@ from retailscope.operators.enrich import enrich
 from retailscope.plans.dashboard import geo_leaderboard
 from retailscope.sources.csv_export import read_enriched_csv, write_enriched_csv
 from retailscope.sources.csv_lines import split_fields
-from retailscope.sources.tables import read_shopper_records
+from retailscope.sources.tables import new_version, read_shopper_records
 from retailscope.streaming.kpi import STATE_SCHEMA, kpis_from_histogram
 from retailscope.streaming.runs import stream_latest_snapshot
 from tests.builders import labels, records
@@ -42,3 +42,8 @@ def test_streams_read_a_table_stored_as_a_folder(spark, data_root, tmp_path):
     table.repartition(3).write.parquet(str(tmp_path / "shopper_records.parquet"))
     found = stream_latest_snapshot(spark, str(tmp_path)).count()
     assert found == table.select("customer_id").distinct().count() > 0
+
+
+def test_versions_sort_in_the_order_they_were_made():
+    names = [new_version() for _ in range(200)]
+    assert [n.split("-")[0] for n in names] == sorted(n.split("-")[0] for n in names)
