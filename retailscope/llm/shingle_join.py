@@ -12,10 +12,13 @@ member's similarity to all others. In a large group of copies, each altered in
 places of its own, that leaves those close enough to the original, which is the
 member with the largest share of common shingles.
 
-Comparison goes in two steps, so that such groups need few comparisons: first
-each member with the most common member of its nodes, then, in nodes whose
-members aren't connected yet, members of different groups that share enough of
-their paths. Every link is confirmed on the whole texts.
+Comparison goes in two steps, so that such groups need few comparisons. First
+each member is compared with its nodes' centres, the most common member of each.
+Where that leaves a node's members unconnected, they are told apart by their
+differences from the centre, the shingles that only one of the two has: if A is
+similar to B, but B isn't to the centre, B shares more than about half of A's
+differences. So members meet again only in the rarest of their differences.
+Every link is confirmed on the whole texts.
 
 Similar documents share a node almost surely: with a similarity of 0.8, a pair
 whose union has more shingles than a path is missed with a probability of
@@ -29,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.llm.components import connected_components
@@ -37,8 +40,6 @@ from retailscope.llm.storage import stored
 from retailscope.llm.words import chunks, window_hashes, word_hashes
 
 PATH = 32
-#: Shingles that two paths share at least, if their sets have a similarity of 0.8 (but for one pair in 1e9).
-SHARED = 10
 
 
 def shingle_sets(texts: list[bytes | None], words_each: int) -> Iterator[np.ndarray]:
@@ -94,27 +95,76 @@ def _common(texts: DataFrame, words_each: int) -> DataFrame:
     return owners.where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    first, second = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "size_a", "size_b", "text_a", "text_b")
+
+
+def _both_sets(batch: pa.RecordBatch, words_each: int) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+    """The shingles of a and b for each pair; None if they aren't those meant, as a doc_id has several texts."""
+    b, size_a, size_b = (batch.column(i).to_pylist() for i in (1, 2, 3))
+    last, other = None, np.array([], dtype=np.uint64)
+    for i, own in enumerate(shingle_sets(batch.column(4).to_pylist(), words_each)):
+        if b[i] != last or len(other) != size_b[i]:
+            last, other = b[i], next(shingle_sets([batch.column(5)[i].as_py()], words_each))
+        yield (own, other) if len(own) == size_a[i] and len(other) == size_b[i] else None
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Those of the pairs a, b whose whole texts are similar enough."""
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, other = None, np.array([], dtype=np.uint64)
         for batch in batches:
-            a, b, size_a, size_b = (batch.column(i).to_pylist() for i in range(4))
             keep = []
-            for i, own in enumerate(shingle_sets(batch.column(4).to_pylist(), words_each)):
-                if b[i] != last or len(other) != size_b[i]:
-                    last, other = b[i], next(shingle_sets([batch.column(5)[i].as_py()], words_each))
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                # Sizes differ from those of the sets if a doc_id has several texts.
-                sizes = len(own) == size_a[i] and len(other) == size_b[i]
-                keep.append(sizes and 100 * shared >= percent * (len(own) + len(other) - shared))
+            for sets in _both_sets(batch, words_each):
+                shared = len(np.intersect1d(*sets, assume_unique=True)) if sets else 0
+                keep.append(sets is not None and 100 * shared >= percent * (len(sets[0]) + len(sets[1]) - shared))
             mask = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(i).filter(mask) for i in (0, 1)], names=["a", "b"])
 
-    first, second = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    rows = pairs.join(first, "a").join(second, "b").select("a", "b", "size_a", "size_b", "text_a", "text_b")
-    return rows.mapInArrow(confirmed, "a long, b long")
+    return _with_texts(pairs, texts).mapInArrow(confirmed, "a long, b long")
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Each shingle that only one of member a and centre b has.
+
+    ``alike`` tells whether the two are similar enough. ``fewest`` is how many of
+    these differences a shares at least with any similar member that isn't alike.
+    It follows from the triangle inequality: sets of sizes m and n are similar if
+    they differ in no more than (100 - percent) / (100 + percent) * (m + n) shingles.
+    """
+
+    def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, sets in enumerate(_both_sets(batch, words_each)):
+                if sets is None:
+                    continue
+                found, (m, n) = np.setxor1d(*sets, assume_unique=True), map(len, sets)
+                alike = (100 + percent) * len(found) <= (100 - percent) * (m + n)
+                fewest = ((100 + percent) * len(found) + (100 - percent) * (n - m)) // (2 * (100 + percent)) + 1
+                same = [pa.repeat(x, len(found)) for x in (batch.column(1)[i], batch.column(0)[i], pa.scalar(alike), pa.scalar(fewest))]
+                names = ["centre", "doc_id", "alike", "fewest", "shingle"]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(found.view(np.int64))], names=names)
+
+    columns = "centre long, doc_id long, alike boolean, fewest long, shingle long"
+    return _with_texts(pairs, texts).mapInArrow(differing, columns)
+
+
+def _sharing_differences(differences: DataFrame) -> DataFrame:
+    """Pairs a, b of members that may share as many differences from a centre as similar ones do.
+
+    With each member's differences in one order, rare ones first, similar members
+    share one before either has fewer left than it must share.
+    """
+    holders = differences.groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min("alike").alias("all_alike"))
+    rows = differences.join(holders.where("n > 1 and not all_alike"), ["centre", "shingle"])
+    member = Window.partitionBy("centre", "doc_id")
+    place = F.row_number().over(member.orderBy("n", "shingle"))
+    rows = rows.withColumn("early", place <= F.count("*").over(member) - F.col("fewest") + 1).where("early or not alike")
+    rows = stored(rows.select("centre", "shingle", "doc_id", "alike", "early"), "rare-differences")
+    a = rows.where("early").select("centre", "shingle", F.col("doc_id").alias("a"), F.col("alike").alias("alike_a"))
+    b = rows.where("not alike").select("centre", "shingle", F.col("doc_id").alias("b"), F.col("early").alias("early_b"))
+    return a.join(b, ["centre", "shingle"]).where("alike_a or (early_b and a < b)").select("a", "b").distinct()
 
 
 def _pairs(meetings: DataFrame) -> DataFrame:
@@ -149,28 +199,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words_each: int = 5) ->
     shared = shared.where(100 * F.col("common") >= percent * F.col("size"))
     shared = stored(shared.select("node", F.struct("doc_id", "size", "at", "common").alias("a")), "common-nodes")
     centre = F.max_by("a", F.struct(F.col("a.common") / F.col("a.size"), -F.col("a.doc_id"))).alias("b")
-    meetings = shared.join(shared.groupBy("node").agg(centre), "node")
-
-    first = _pairs(meetings.where(F.col("a.doc_id") != F.col("b.doc_id")).where(_possible(percent)))
-    groups = connected_components(_similar(first, texts, words_each, percent))
-
-    grouped = shared.select("node", "a", F.col("a.doc_id").alias("doc_id")).join(
-        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left"
-    )
-    grouped = grouped.select("node", "a", F.coalesce("component", "doc_id").alias("component"), "doc_id")
-    mixed = grouped.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    own_paths = members.select(F.col("m.doc_id").alias("doc_id"), F.col("m.path").alias("path"))
-    open_nodes = stored(grouped.join(mixed, "node", "left_semi").join(own_paths, "doc_id").drop("doc_id"), "open-nodes")
-    a, b = (open_nodes.select("node", *(F.col(c).alias(f"{c}_{x}") for c in ("component", "path")), F.col("a").alias(x)) for x in "ab")
-    fewest = F.least(F.lit(SHARED), F.ceil(F.least("a.size", "b.size") * percent / 100))
-    second = (
-        a.join(b, "node")
-        .where("component_a < component_b")
-        .where(_possible(percent))
-        .where(F.size(F.array_intersect("path_a", "path_b")) >= fewest)
-    )
-    links = groups.union(_similar(_pairs(second), texts, words_each, percent))
-    groups = connected_components(links)
+    meetings = shared.join(shared.groupBy("node").agg(centre), "node").where(F.col("a.doc_id") != F.col("b.doc_id"))
+    groups = connected_components(_similar(_pairs(meetings.where(_possible(percent))), texts, words_each, percent))
+
+    own_group = groups.select(F.col("node").alias("doc_id"), "component")
+    grouped = shared.select("node", F.col("a.doc_id").alias("doc_id")).join(own_group, "doc_id", "left")
+    grouped = grouped.groupBy("node").agg(*(f(F.coalesce("component", "doc_id")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
+    unconnected = _pairs(meetings.join(grouped.where("low < high"), "node", "left_semi"))
+    second = _sharing_differences(stored(_differences(unconnected, texts, words_each, percent), "differences"))
+    for x in "ab":
+        sizes = members.select(F.col("m.doc_id").alias(x), F.col("m.size").alias(f"size_{x}"))
+        second = second.join(sizes, x).join(own_group.toDF(x, f"component_{x}"), x, "left")
+    apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+    sizes_fit = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    second = stored(second.where(apart & sizes_fit).select("a", "b", "size_a", "size_b"), "pairs")
+    groups = connected_components(groups.union(_similar(second, texts, words_each, percent)))
 
     smallest = members.select("set", F.col("m.doc_id").alias("node")).join(groups, "node", "left")
     smallest = smallest.select("set", F.coalesce("component", "node").alias("component"))
