@@ -150,21 +150,25 @@ def _differences(pairs: DataFrame, texts: DataFrame, words_each: int, percent: i
     return _with_texts(pairs, texts).mapInArrow(differing, columns)
 
 
-def _sharing_differences(differences: DataFrame) -> DataFrame:
+def _sharing_differences(differences: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs a, b of members that may share as many differences from a centre as similar ones do.
 
     With each member's differences in one order, rare ones first, similar members
-    share one before either has fewer left than it must share.
+    share one before either has fewer left than it must share. ``members`` holds
+    each one's doc_id, size, count of common shingles and component.
     """
     holders = differences.groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min("alike").alias("all_alike"))
     rows = differences.join(holders.where("n > 1 and not all_alike"), ["centre", "shingle"])
     member = Window.partitionBy("centre", "doc_id")
     place = F.row_number().over(member.orderBy("n", "shingle"))
     rows = rows.withColumn("early", place <= F.count("*").over(member) - F.col("fewest") + 1).where("early or not alike")
-    rows = stored(rows.select("centre", "shingle", "doc_id", "alike", "early"), "rare-differences")
-    a = rows.where("early").select("centre", "shingle", F.col("doc_id").alias("a"), F.col("alike").alias("alike_a"))
-    b = rows.where("not alike").select("centre", "shingle", F.col("doc_id").alias("b"), F.col("early").alias("early_b"))
-    return a.join(b, ["centre", "shingle"]).where("alike_a or (early_b and a < b)").select("a", "b").distinct()
+    rows = stored(rows.select("centre", "shingle", "doc_id", "alike", "early").join(members, "doc_id"), "rare-differences")
+    a, b = (rows.select("centre", "shingle", F.struct(*rows.columns).alias(x)) for x in "ab")
+    pairs = a.where("a.early").join(b.where("not b.alike"), ["centre", "shingle"]).where("a.component != b.component")
+    pairs = pairs.where("a.alike or (b.early and a.doc_id < b.doc_id)")
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    most = F.least("a.common", "b.common", size_a, size_b)
+    return _pairs(pairs.where((100 + percent) * most >= percent * (size_a + size_b)))
 
 
 def _pairs(meetings: DataFrame) -> DataFrame:
@@ -206,13 +210,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words_each: int = 5) ->
     grouped = shared.select("node", F.col("a.doc_id").alias("doc_id")).join(own_group, "doc_id", "left")
     grouped = grouped.groupBy("node").agg(*(f(F.coalesce("component", "doc_id")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
     unconnected = _pairs(meetings.join(grouped.where("low < high"), "node", "left_semi"))
-    second = _sharing_differences(stored(_differences(unconnected, texts, words_each, percent), "differences"))
-    for x in "ab":
-        sizes = members.select(F.col("m.doc_id").alias(x), F.col("m.size").alias(f"size_{x}"))
-        second = second.join(sizes, x).join(own_group.toDF(x, f"component_{x}"), x, "left")
-    apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
-    sizes_fit = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    second = stored(second.where(apart & sizes_fit).select("a", "b", "size_a", "size_b"), "pairs")
+    known = meetings.select("a.doc_id", "a.size", "a.common").distinct().join(own_group, "doc_id", "left")
+    known = known.withColumn("component", F.coalesce("component", "doc_id"))
+    differences = stored(_differences(unconnected, texts, words_each, percent), "differences")
+    second = stored(_sharing_differences(differences, known, percent), "pairs")
     groups = connected_components(groups.union(_similar(second, texts, words_each, percent)))
 
     smallest = members.select("set", F.col("m.doc_id").alias("node")).join(groups, "node", "left")
