@@ -6,25 +6,18 @@ with the one exported just before it: ``segment_migration`` lists the
 customers whose segment or tier differ, ``segment_transitions`` counts every
 such pair by previous and latest segment.
 
-Plan shape: both versions come from ``max(struct(exported_at, ...))``
-reductions, which pre-aggregate in every task. Finding the previous version
-needs the newest export time per customer, so the scored versions are joined
-to that one-row-per-customer table on ``customer_id``. Neither side has a size
-bound, so the join is a shuffle join. A customer holding a large share of the
-rows is one hot join key, and adaptive execution splits it across tasks. The
-aggregate and the final join after it reuse the join's partitioning, so only
-the join shuffles the version rows.
+Plan shape: one scan and no join. Copies of a version are merged first; then
+every task keeps the two newest versions it has of each customer before they are
+shuffled by ``customer_id``, so a customer with a large share of the rows sends
+two rows per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope import schema
-from retailscope.operators.snapshot import latest_per_customer
-
-VERSION_COLUMNS = ("customer_id", schema.EXPORTED_AT, "segment", "value_tier")
 
 
 def version_pairs(scored: DataFrame) -> DataFrame:
@@ -34,31 +27,23 @@ def version_pairs(scored: DataFrame) -> DataFrame:
     version (same customer and export time) count once. A changed value
     includes a change to or from NULL.
     """
-    versions = scored.select(*VERSION_COLUMNS)
-    latest = latest_per_customer(versions)
-    cutoff = latest.select("customer_id", F.col(schema.EXPORTED_AT).alias("latest_exported_at"))
-    earlier = (
-        versions.join(cutoff, "customer_id")
-        .filter(F.col(schema.EXPORTED_AT) < F.col("latest_exported_at"))
-        .drop("latest_exported_at")
-    )
-    previous = latest_per_customer(earlier)
-    p, n = previous.alias("p"), latest.alias("n")
-    segment_changed = ~F.col("p.segment").eqNullSafe(F.col("n.segment"))
-    tier_changed = ~F.col("p.value_tier").eqNullSafe(F.col("n.value_tier"))
-    return (
-        p.join(n, F.col("p.customer_id") == F.col("n.customer_id"))
-        .select(
-            F.col("n.customer_id").alias("customer_id"),
-            F.col(f"p.{schema.EXPORTED_AT}").alias("previous_exported_at"),
-            F.col(f"n.{schema.EXPORTED_AT}").alias("latest_exported_at"),
-            F.col("p.segment").alias("previous_segment"),
-            F.col("n.segment").alias("latest_segment"),
-            F.col("p.value_tier").alias("previous_tier"),
-            F.col("n.value_tier").alias("latest_tier"),
-            segment_changed.cast("int").alias("segment_changed"),
-            tier_changed.cast("int").alias("tier_changed"),
-        )
+    key = ["customer_id", schema.EXPORTED_AT]
+    versions = scored.where(F.col(schema.EXPORTED_AT).isNotNull()).groupBy(key)
+    versions = versions.agg(F.max(F.struct("segment", "value_tier")).alias("state"))
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc(schema.EXPORTED_AT))
+    newest = versions.withColumn("version_rank", F.row_number().over(newest_first)).where("version_rank <= 2")
+    version = F.struct(schema.EXPORTED_AT, "state.segment", "state.value_tier")
+    pairs = newest.groupBy("customer_id").agg(F.min(version).alias("p"), F.max(version).alias("n"), F.count("*").alias("versions"))
+    return pairs.where("versions = 2").select(
+        "customer_id",
+        F.col(f"p.{schema.EXPORTED_AT}").alias("previous_exported_at"),
+        F.col(f"n.{schema.EXPORTED_AT}").alias("latest_exported_at"),
+        F.col("p.segment").alias("previous_segment"),
+        F.col("n.segment").alias("latest_segment"),
+        F.col("p.value_tier").alias("previous_tier"),
+        F.col("n.value_tier").alias("latest_tier"),
+        (~F.col("p.segment").eqNullSafe(F.col("n.segment"))).cast("int").alias("segment_changed"),
+        (~F.col("p.value_tier").eqNullSafe(F.col("n.value_tier"))).cast("int").alias("tier_changed"),
     )
 
 
