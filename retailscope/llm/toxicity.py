@@ -21,14 +21,13 @@ from retailscope.llm.storage import stored
 
 #: Labelled documents of each kind, toxic or not, that train the model, on average.
 TRAINING_DOCUMENTS = 5_000
-#: Features with a weight: those whose documents are toxic most or least often.
+#: Features with a weight, besides all telling ones: those whose texts are toxic most or least often.
 FEATURES = 2_048
-#: A feature occurs in so many documents of the training sample at least, and in so large a
-#: share of its toxic documents' number. Fewer may all be copies of one text.
-LEAST_DOCUMENTS = 5
-LEAST_SHARE = 0.03
+#: Different texts of the training sample that a feature occurs in at least, or half of the toxic
+#: ones if these are few. It doesn't grow with the sample, so insults of a small language count too.
+LEAST_TEXTS = 5
 STEMS = (4, 5)
-#: Share of toxic documents from which on a feature counts towards the grade of a training document.
+#: Share of toxic texts from which on a feature is telling: it counts towards the grade of a training document.
 TELLING = 0.9
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -102,13 +101,16 @@ def train_severity(docs: DataFrame, labels: DataFrame, training_documents: int =
                 found = pa.array([sorted(text_features(text.as_py())) for text in rows.column(0)], pa.list_(pa.string()))
                 yield pa.RecordBatch.from_arrays([rows.column(1), found], names=["toxic", "features"])
 
-    found = sample.select("text", F.col("toxic").cast("long").alias("toxic")).mapInArrow(features, "toxic long, features array<string>")
+    # Copies count once, so that one text can't make its words features.
+    different = sample.groupBy("text").agg(F.avg("toxic").alias("toxic"))
+    found = different.mapInArrow(features, "toxic double, features array<string>")
     counts = found.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-    size, usual = sample.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * size * usual)
-    counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= least)
+    usual, toxic_texts = different.agg(F.coalesce(F.avg("toxic"), F.lit(0.0)), F.count_if(F.col("toxic") > 0)).first()
+    least = min(LEAST_TEXTS, max(1, toxic_texts // 2))
+    counts = stored(counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= least), "features")
     distance = F.abs(F.col("toxic") - usual * F.col("n")) / F.sqrt("n")
     kept = counts.orderBy(distance.desc(), "feature").limit(FEATURES).collect()
+    kept = sorted({*kept, *counts.where(F.col("toxic") >= TELLING * F.col("n")).collect()})
     vocabulary = {r.feature: i for i, r in enumerate(kept)}
     telling = np.array([r.toxic >= TELLING * r.n for r in kept], dtype=bool)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from retailscope.llm.storage import documents
@@ -36,3 +38,16 @@ def test_made_up_grades_and_odd_rows(spark):
     assert 2 >= by_text[texts[1]].severity > by_text[texts[0]].severity > by_text[texts[2]].severity >= 0
     assert train_severity(docs, labels.limit(0)) is None
     assert not any(r.toxic for r in score_severity(docs, None).collect())
+
+
+def test_insults_of_a_small_language(spark):
+    # Invented texts: "blorp" and "zrkun" stand for insults of a large and a small language.
+    rnd = random.Random(4)
+    words = {"large": [f"a{c}" for c in "bcdefghijklmnopq"], "small": [f"o{c}" for c in "bcdefghijklmnopq"]}
+    text = lambda language, *more: " ".join([*rnd.choices(words[language], k=8), *more])
+    rows = [(text("large", "blorp"), 1) for _ in range(400)] + [(text("small", "zrkun"), 1) for _ in range(8)]
+    rows += [(text("large"), 0) for _ in range(400)] + [(text("small"), 0) for _ in range(60)] + [("copied", 1)] * 10
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    model = train_severity(docs, spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, toxic int"))
+    assert "copied" not in model.weights
+    assert [bool(model.at_least(t)[0] > 0.5) for t in ("ob oc zrkun", "ab ac blorp", "ob oc od", "ab ac ad")] == [True, True, False, False]
