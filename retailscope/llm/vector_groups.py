@@ -1,10 +1,12 @@
 """Groups of near-duplicate embeddings.
 
-Spherical k-means, fitted to a sample, gives each vector a home cell. Vectors
-are compared with those at home in their own cell and in the next nearest ones.
-A cell is split into blocks, and pairs of blocks are compared as products of
-matrices, so a crowded cell is the work of many tasks. Equal vectors are
-compared once and counted.
+Spherical k-means, fitted to a sample, gives each vector a home cell. A vector
+is compared with those at home in its own cell, and visits each cell of a lower
+number whose border is near enough for a link across it, so no link is lost.
+Where cells are well apart there are few visits; vectors without any clusters
+visit most cells. Hosts and guests of a cell are split into blocks, and pairs of
+blocks are compared as products of matrices, so a crowded cell is the work of
+many tasks. Equal vectors are compared once and counted.
 """
 
 from __future__ import annotations
@@ -21,8 +23,6 @@ from retailscope.llm.storage import stored
 SAMPLE = 10_000
 CELL_ROWS = 4_096
 BLOCK_ROWS = 1_024
-#: Cells in which a vector looks for others, its own included.
-PROBES = 3
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -43,24 +43,32 @@ def spherical_means(vectors: np.ndarray, cells: int, rounds: int = 12) -> np.nda
     return centres
 
 
+def cells_to_search(vector: np.ndarray, centres: np.ndarray, threshold: float) -> list[int]:
+    """The home cell of a vector, then the lower ones that may be home to a vector at a cosine of ``threshold``.
+
+    The border of two cells is the plane between their centres. A vector on its
+    other side is at least as far away, as an angle, as the plane is.
+    """
+    near = centres @ _directions(vector[None])[0]
+    home = int(near.argmax())
+    reach = np.sqrt(1 - threshold**2) if threshold > 0 else 1.0
+    apart = np.linalg.norm(centres[:home] - centres[home], axis=1)
+    return [home, *np.flatnonzero(near[home] - near[:home] <= reach * apart + 1e-9).tolist()]
+
+
 def _block_links(threshold: float):
     """For a pair of blocks of one cell: each vector's links, and one to the smallest vector it is connected to."""
 
     def linked(table: pa.Table) -> pa.Table:
-        ids, homes, copies, blocks = (table[c].to_numpy() for c in ("vec_id", "home", "copies", "block"))
-        cell, first, second = (table[c][0].as_py() for c in ("cell", "low", "high"))
+        ids, copies, blocks = (table[c].to_numpy() for c in ("vec_id", "copies", "block"))
+        first, second = (table[c][0].as_py() for c in ("low", "high"))
         vectors = _directions(np.array(table["embedding"].to_pylist(), dtype=np.float64))
-        probes = np.array([[*p, *[-1] * (PROBES - len(p))] for p in table["probes"].to_pylist()])
         a, b = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
         i, j = np.nonzero(vectors[a] @ vectors[b].T >= threshold)
         i, j = a[i], b[j]
-        once = ids[i] < ids[j] if first == second else np.ones(len(i), dtype=bool)
-        # A pair of different homes may meet in both; the smaller cell counts it.
-        other = np.where(homes[i] == cell, homes[j], homes[i])
-        guest, host = np.where(homes[i] == cell, j, i), np.where(homes[i] == cell, i, j)
-        twice = (homes[guest] != cell) & (probes[host] == other[:, None]).any(axis=1) & (other < cell)
-        keep = once & ((homes[i] == cell) | (homes[j] == cell)) & ~twice
-        i, j = i[keep], j[keep]
+        if first == second:
+            once = ids[i] < ids[j]
+            i, j = i[once], j[once]
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         lowest = ids.copy()
         while True:
@@ -100,18 +108,22 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, cell_rows: int = C
             found = []
             for vector in batch.column(0).to_pylist():
                 own = centres.get(len(vector))
-                near = [0] if own is None else np.argsort(-(own @ _directions(np.array([vector]))[0]), kind="stable")[:PROBES].tolist()
-                found.append(near)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=[*batch.schema.names, "probes"])
+                found.append([0] if own is None else cells_to_search(np.array(vector), own, threshold))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=[*batch.schema.names, "cells"])
 
     placed = distinct.select("embedding", "vec_id", "copies", "label", "size")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema)
-    placed = placed.mapInArrow(homes, f"{kinds}, probes array<bigint>").withColumn("home", F.col("probes")[0])
-    placed = stored(placed.withColumn("cell", F.explode("probes")), "cells")
+    placed = placed.mapInArrow(homes, f"{kinds}, cells array<bigint>")
+    placed = stored(placed.select("*", F.posexplode("cells").alias("place", "cell")).withColumn("guest", F.col("place") > 0).drop("cells", "place"), "cells")
     cell = ["label", "size", "cell"]
-    parts = placed.groupBy(*cell).agg((1 + F.floor(F.count("*") / block_rows)).cast("int").alias("blocks"))
-    placed = placed.join(parts, cell).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    parts = placed.groupBy(*cell).agg(F.count_if(~F.col("guest")).alias("hosts"), F.count_if("guest").alias("guests")).where("hosts > 0")
+    blocks = {c: F.ceil(F.col(c) / block_rows).cast("int").alias(f"{c[:-1]}_blocks") for c in ("hosts", "guests")}
+    placed = placed.join(parts.select(*cell, *blocks.values()), cell)
+    # Blocks of hosts come first. They meet all blocks, those of guests only the hosts'.
+    dealt = F.xxhash64("vec_id")
+    block = F.when(F.col("guest"), F.col("host_blocks") + F.pmod(dealt, F.greatest("guest_blocks", F.lit(1)))).otherwise(F.pmod(dealt, F.col("host_blocks")))
+    met = F.col("host_blocks") + F.when(F.col("guest"), 0).otherwise(F.col("guest_blocks"))
+    placed = placed.withColumn("block", block.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     placed = placed.select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     links = stored(placed.groupBy(*cell, "low", "high").applyInArrow(_block_links(threshold), "vec_id long, links long, lowest long"), "vector-links")
 

@@ -34,9 +34,9 @@ def test_vectors_match_all_pairs(spark):
     expected = {i: (sum(i in x for x in links), root[i], root[i] == i) for i in ids}
     exact = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(df, block_rows=20).collect()}
     assert exact == expected
-    celled = {r.vec_id: r.n_links for r in near_vectors(df, cell_rows=40, block_rows=30).collect()}
-    assert all(celled[i] <= expected[i][0] for i in ids)
-    assert sum(celled.values()) >= 0.9 * 2 * len(links)
+    for cell_rows in (40, 8):
+        celled = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(df, cell_rows=cell_rows, block_rows=30).collect()}
+        assert celled == expected
     assert near_vectors(df.limit(0)).collect() == []
 
 
