@@ -1,10 +1,13 @@
 """Personal data in texts: strict formats, and candidates that boosted trees accept.
 
 Four strict formats always count. Looser generators propose further spans,
-which may overlap. Each candidate is described by a few features of its format
-and context, so there are few different descriptions. Boosted trees learn, from
-counts of all candidates by description, how likely one of them is part of a
-strict match, and a threshold on the precision at each score selects the rest.
+which may overlap. Those with evidence of their own count too: addresses with a
+spelled-out at sign, numbers of a national number plan, and what the words before
+announce. Each candidate is described by a few features of its format and
+context, so there are few different descriptions. Boosted trees learn, from
+counts of all candidates by description, how likely one of them is evident or
+part of a strict match, and a threshold on the precision at each score, for each
+kind, selects the rest.
 """
 
 from __future__ import annotations
@@ -30,11 +33,19 @@ PATTERNS = {
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: Generators of candidates, by the kind that they count as.
 CANDIDATES = {
-    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]++)++",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]++(?:(?:\.| \. | ?(?:\(dot\)|\[dot\]) ?)[A-Za-z0-9-]++)++",
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"(?:\+|\()?[0-9](?:[\x20().-]{0,2}[0-9]){8,}+",
 }
 _CONTEXT = {"email": "mail|contact|write", "card": "card|visa|pay|account", "phone": "tel|phone|call|fax|mobile"}
+#: An address with a spelled-out at sign and a top-level domain of letters.
+_SPELLED_OUT = r"[(\[]at[)\]].*[^A-Za-z0-9-][A-Za-z]{2,}$"
+#: National numbers: area code after a 0, pairs of digits, and three, three and four digits.
+_NUMBER_PLANS = (
+    r"^(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}[ -])[0-9]{3,4}[ -]?[0-9]{2,5}$"
+    r"|^0[1-9]([ .-])[0-9]{2}(?:\1[0-9]{2}){3}$"
+    r"|^(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}$"
+)
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 FEATURES = ("kind", "length", "separated", "announced", "joined")
 #: Share of the accepted candidates that are expected to be personal data.
@@ -89,18 +100,29 @@ def _ordered(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda k: k["span"])
 
 
+def _announced(candidate: Column) -> Column:
+    announced = F.lit(False)
+    for kind, words in _CONTEXT.items():
+        announced = announced | ((candidate["kind"] == kind) & F.lower(candidate["before"]).rlike(words))
+    return announced
+
+
+def _evident(candidate: Column) -> Column:
+    """Whether a candidate is personal data by evidence that the strict formats have no part in."""
+    kind, value = candidate["kind"], candidate["value"]
+    planned = ((kind == "email") & value.rlike(_SPELLED_OUT)) | ((kind == "phone") & value.rlike(_NUMBER_PLANS))
+    return planned | ((kind != "card") & _announced(candidate) & ((kind == "email") | F.char_length(_digits(value)).between(9, 15)))
+
+
 def _described(candidate: Column) -> Column:
     """Features of a candidate; each has a handful of values."""
     value, before = candidate["value"], F.lower(candidate["before"])
-    announced = F.lit(False)
-    for kind, words in _CONTEXT.items():
-        announced = announced | ((candidate["kind"] == kind) & before.rlike(words))
     return F.concat_ws(
         "|",
         candidate["kind"],
         F.least(F.char_length(_digits(value)), F.lit(20)).cast("string"),
         value.rlike("[ ()-]").cast("string"),
-        announced.cast("string"),
+        _announced(candidate).cast("string"),
         before.rlike(r"[^\s]$").cast("string"),
     )
 
@@ -118,19 +140,20 @@ def _overlaps(spans: str, other: Column) -> Column:
 def accepted_descriptions(docs: DataFrame, precision: float = PRECISION) -> list[str]:
     """Descriptions of candidates that the trees accept; there are some hundreds at most."""
     rows = _with_candidates(docs.select("text"))
-    labelled = F.transform("_loose", lambda c: F.struct(_described(c).alias("description"), _overlaps("_strict", c).cast("double").alias("label")))
+    right = lambda c: (_evident(c) | _overlaps("_strict", c)).cast("double")
+    labelled = F.transform("_loose", lambda c: F.struct(_described(c).alias("description"), right(c).alias("label")))
     counts = rows.select(F.inline(labelled)).groupBy("description", "label").agg(F.count("*").cast("double").alias("n"))
     parts = F.split("description", "[|]")
     counts = counts.select("*", *(parts[i].alias(f) for i, f in enumerate(FEATURES))).cache()
     try:
         if counts.select("label").distinct().count() < 2:
-            return []
+            return sorted(r.description for r in counts.where("label = 1").select("description").collect())
         names = [f"{f}_index" for f in FEATURES]
         indexed = StringIndexer(inputCols=list(FEATURES), outputCols=names, stringOrderType="alphabetAsc").fit(counts).transform(counts)
         rows = VectorAssembler(inputCols=names, outputCol="features").transform(indexed)
         trees = GBTClassifier(weightCol="n", maxIter=8, maxDepth=3, seed=1).fit(rows)
         scored = trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
-        falling = Window.orderBy(F.desc("score"))
+        falling = Window.partitionBy("kind").orderBy(F.desc("score"))
         share = F.sum(F.col("n") * F.col("label")).over(falling) / F.sum("n").over(falling)
         chosen = scored.withColumn("share", share).where(F.col("share") >= precision)
         return sorted(r.description for r in chosen.select("description").distinct().collect())
@@ -141,13 +164,13 @@ def accepted_descriptions(docs: DataFrame, precision: float = PRECISION) -> list
 def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
     """The columns of ``docs`` with ``strict`` and ``spans``, all spans found, by start.
 
-    A span has kind, start and end, in code points, the end exclusive. Accepted
+    A span has kind, start and end, in code points, the end exclusive. Evident and accepted
     candidates that overlap a strict span add nothing and are left out. A
     missing text counts as empty. Columns of ``docs`` with these names are
     replaced.
     """
     accepted = F.array(*map(F.lit, accepted_descriptions(docs, precision))).cast("array<string>")
-    more = F.filter("_loose", lambda c: F.array_contains(accepted, _described(c)) & ~_overlaps("_strict", c))
+    more = F.filter("_loose", lambda c: (_evident(c) | F.array_contains(accepted, _described(c))) & ~_overlaps("_strict", c))
     short = lambda spans: F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     rows = _with_candidates(docs).withColumn("spans", short(_ordered(F.concat("_strict", more)))).withColumn("strict", short(F.col("_strict")))
     return rows.drop("_text", "_strict", "_loose")

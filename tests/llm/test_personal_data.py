@@ -57,3 +57,17 @@ def test_redaction_leaves_other_text_alone(spark):
     texts = [r.text for r in redact(docs).collect()]
     assert texts == ["é write [EMAIL] or [PHONE].", "nothing here", None, None, "from [IP]"]
     assert redact(docs.limit(0)).collect() == []
+
+
+def test_loosely_written_data(spark):
+    loose = ["ask jane (at) example (dot) org. Then", "or 030 1234567 now", "at (212) 555-0123", "le 01 23 45 67 89"]
+    other = ["on 01.02.2024 10 people", "item 7345 2210 9981", "(at) noon. Then"]
+    rows = list(enumerate(loose + other))
+    clean = ["ask [EMAIL]. Then", "or [PHONE] now", "at [PHONE]", "le [PHONE]", *other]
+    strict = [(100 + i, f"from a{i}.b@c.de or +1 (132) 555-1352") for i in range(300)]
+    for more in ([], strict):
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string")
+        found = {r.doc_id: r.text for r in redact(docs).collect()}
+        assert [found[i] for i, _ in rows[: len(loose)]] == clean[: len(loose)]
+        if not more:
+            assert [found[i] for i, _ in rows] == clean
