@@ -9,6 +9,8 @@ from retailscope.llm.byte_pairs import decode_documents, encode_documents, read_
 from retailscope.llm.language_id import predict_languages, train_language_model
 from retailscope.llm.mixing import Mix, mix_sources
 from retailscope.llm.personal_data import KINDS, find_personal_data
+from retailscope.llm.quality import score_quality, train_quality
+from retailscope.llm.ranked_search import search
 from retailscope.llm.repeats import remove_repeats
 from retailscope.llm.shingle_join import near_duplicates
 from retailscope.llm.spot_signatures import edited_fingerprints, size_partition
@@ -92,3 +94,17 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.93 or more."""
     return near_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learned from those labelled as good; a fifth of the labels is held out."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    good = spark.read.parquet(table_path(data_dir, "labels")).where((F.col("quality") == 1) & ~held_out)
+    found = score_quality(docs, train_quality(docs, good))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
