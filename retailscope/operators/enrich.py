@@ -71,11 +71,10 @@ def unmapped_frequency_labels(base: DataFrame) -> DataFrame:
 
 
 def check_labels(base: DataFrame) -> None:
-    """Raise ``UnmappedFrequencyError``, naming every label without an annual count, if there are any."""
-    ordered = unmapped_frequency_labels(base).orderBy(F.desc("row_count"), F.asc_nulls_first("label"))
-    pairs = [(r["label"], r["row_count"]) for r in ordered.toLocalIterator()]
-    if pairs:
-        raise UnmappedFrequencyError(pairs)
+    """Raise ``UnmappedFrequencyError`` if any row has a label without an annual count."""
+    labels = unmapped_frequency_labels(base)
+    if not labels.isEmpty():
+        raise UnmappedFrequencyError(labels)
 
 
 def check_edges(stats: FeatureStatistics) -> None:

@@ -16,11 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailscope import schema
 from retailscope.config import DEFAULT_CONFIG, SegmentationConfig
-from retailscope.operators.enrich import base_features, check_labels, enrich_with_statistics
+from retailscope.errors import REPORTED_LABELS
+from retailscope.operators.enrich import base_features, check_edges, check_labels, enrich_with_statistics, scored_features
 from retailscope.operators.quality import table_shape
+from retailscope.operators.repair import repair_records
 from retailscope.operators.snapshot import latest_per_customer
-from retailscope.operators.statistics import FeatureStatistics
+from retailscope.operators.statistics import FeatureStatistics, compute_feature_statistics
 from retailscope.plans import dashboard, reports, summaries
 from retailscope.sources.csv_export import read_enriched_csv, write_enriched_csv
 from retailscope.sources.csv_lines import split_export_lines
@@ -120,6 +123,33 @@ def latest_enrichment_job(
     return enrichment_job(snapshot, labels, os.path.join(out_dir, "enriched"), config)
 
 
+def base_scoring_job(new_records: DataFrame, records: DataFrame, labels: DataFrame, out_dir: str, config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Score new records by the statistics of the customer base ``records``, and write both outcomes.
+
+    Scores and tiers keep their meaning from one export to the next, as a new
+    record's row doesn't depend on other new ones. Records whose frequency label
+    is missing or unknown are written to ``unmapped_records`` instead.
+    """
+    stats = compute_feature_statistics(base_features(records, labels, config), config)
+    check_edges(stats)
+    parsed = write_table(new_records, os.path.join(out_dir, "new_records"))
+    base = base_features(parsed, labels, config)
+    unmapped = base.where(F.col("purchase_freq_annual").isNull()).select(*schema.RAW_NAMES)
+    write_versioned(unmapped, os.path.join(out_dir, "unmapped_records"))
+    scored = scored_features(base.where(F.col("purchase_freq_annual").isNotNull()), stats, config)
+    return write_table(scored.select(*schema.ENRICHED_NAMES), os.path.join(out_dir, "scored"))
+
+
+def repair_job(records: DataFrame, labels: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the repaired records, and count the frequency labels that stay unknown."""
+    repaired = write_table(repair_records(records, labels), out_dir)
+    unmapped = repaired.where("not is_mapped").groupBy(F.col("frequency_of_purchases").alias("label"))
+    unmapped = unmapped.agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.desc("row_count"), "label")
+    for row in unmapped.limit(REPORTED_LABELS).collect():
+        log.info("no annual count for frequency label %r: %d records", row.label, row.row_count)
+    return repaired, unmapped
+
+
 def _long_form(name: str, df: DataFrame) -> DataFrame:
     cols = df.columns
     return df.select(
@@ -150,12 +180,14 @@ def dashboard_batch(customers: DataFrame) -> DataFrame:
 
 __all__ = [
     "EnrichmentRun",
+    "base_scoring_job",
     "csv_export_job",
     "dashboard_batch",
     "enrichment_job",
     "latest_enrichment_job",
     "latest_snapshot_job",
     "log_summaries",
+    "repair_job",
     "report_batch",
     "run_batch",
 ]

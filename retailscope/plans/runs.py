@@ -19,7 +19,7 @@ from retailscope import schema
 from retailscope.config import DEFAULT_CONFIG
 from retailscope.functions.scoring import age_band as age_band_column
 from retailscope.functions.scoring import min_max_norm
-from retailscope.operators import approx, quality
+from retailscope.operators import approx, history, quality
 from retailscope.operators.enrich import (
     ENRICHED_COLUMNS_SQL,
     ENRICHED_CUSTOMERS_SQL,
@@ -31,8 +31,10 @@ from retailscope.operators.enrich import (
     scored_features,
     unmapped_frequency_labels,
 )
+from retailscope.operators.snapshot import latest_per_customer
 from retailscope.operators.statistics import compute_feature_statistics
-from retailscope.plans import dashboard, jobs, migration, reports, summaries
+from retailscope.plans import cube, dashboard, jobs, lookalikes, migration, monthly, reports, summaries
+from retailscope.plans import promo_effect as comparison
 from retailscope.sources.csv_export import read_enriched_csv, write_enriched_csv
 from retailscope.sources.csv_lines import parse_export_lines, rejected_export_lines
 from retailscope.sources.tables import (
@@ -152,6 +154,44 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.segment_transitions(scored)
 
 
+def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's states with the time each of them held, written as a table."""
+    return write_table(history.version_history(_records(spark, data_dir)), work_dir(spark, "customer_version_history"))
+
+
+def monthly_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures as they stood at the end of each month."""
+    return monthly.monthly_kpi_history(_records(spark, data_dir), _labels(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer totals for every combination of dashboard filters, written as a table."""
+    return write_table(cube.dashboard_cube(customers(spark, data_dir)), work_dir(spark, "dashboard_cube"))
+
+
+def promo_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion-driven customers against organic ones of the same profile."""
+    return comparison.promo_effect(latest_per_customer(_records(spark, data_dir)), _labels(spark, data_dir))
+
+
+def loyal_organic_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's likeness to the Loyal Organic segment, by a model that is saved for later use."""
+    latest = enrich_latest_customers(spark, data_dir)
+    return lookalikes.lookalikes_job(latest, work_dir(spark, "loyal_organic_lookalikes")).ratings
+
+
+def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly exported customers, scored by the statistics of the existing ones."""
+    new = parse_export_lines(read_csv_lines(spark, data_dir))
+    return jobs.base_scoring_job(new, _records(spark, data_dir), _labels(spark, data_dir), work_dir(spark, "new_customers"))
+
+
+def repair_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export's records with misspelled answers and labels put right, written as a table."""
+    parsed = parse_export_lines(read_csv_lines(spark, data_dir))
+    return jobs.repair_job(parsed, _labels(spark, data_dir), work_dir(spark, "repaired_export"))[0]
+
+
 # ---- profiling and cleaning --------------------------------------------------
 
 
@@ -508,3 +548,7 @@ GEO_LEADERBOARD_SQL = over_enriched_sql(dashboard.GEO_LEADERBOARD_SQL)
 GEO_STANDOUT_SQL = over_enriched_sql(dashboard.GEO_STANDOUT_SQL)
 CATEGORY_CARDS_SQL = over_enriched_sql(dashboard.CATEGORY_CARDS_SQL)
 CATEGORY_EXTREMES_SQL = over_enriched_sql(dashboard.CATEGORY_EXTREMES_SQL)
+CUSTOMER_VERSION_HISTORY_SQL = history.VERSION_HISTORY_SQL
+MONTHLY_KPI_HISTORY_SQL = monthly.MONTHLY_KPI_HISTORY_SQL
+DASHBOARD_CUBE_SQL = over_enriched_sql(cube.DASHBOARD_CUBE_SQL)
+PROMO_EFFECT_SQL = comparison.PROMO_EFFECT_SQL

@@ -2,7 +2,8 @@
 
 A small lookup table is collected once (after its size is checked) and
 inlined as a map literal, which keeps the lookup inside the scan's codegen
-stage with no join. A table above the size bound is joined instead.
+stage with no join. A table above the size bound is joined instead; both give
+the same result.
 """
 
 from __future__ import annotations
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from retailscope.config import DEFAULT_CONFIG
 
 
+def _counts(labels: DataFrame) -> DataFrame:
+    """Each label once; one that is repeated with different counts has the greatest."""
+    present = labels.where(F.col("label").isNotNull())
+    return present.groupBy("label").agg(F.max("purchases_per_year").cast("int").alias("purchases_per_year"))
+
+
 def _small_lookup(labels: DataFrame, max_entries: int) -> list | None:
-    rows = labels.select("label", "purchases_per_year").limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return None
-    return rows
+    rows = _counts(labels).limit(max_entries + 1).collect()
+    return rows if len(rows) <= max_entries else None
 
 
 def annual_frequency_column(
@@ -32,7 +37,6 @@ def annual_frequency_column(
     rows = _small_lookup(labels, max_entries)
     if rows is None:
         return None
-    rows = [r for r in rows if r["label"] is not None]
     if not rows:
         return F.lit(None).cast("int")
     entries = []
@@ -52,7 +56,5 @@ def with_annual_frequency(
     col = annual_frequency_column(labels, source, max_entries)
     if col is not None:
         return df.withColumn(target, col)
-    lookup = labels.select(
-        F.col("label").alias("__freq_label"), F.col("purchases_per_year").cast("int").alias(target)
-    )
+    lookup = _counts(labels).select(F.col("label").alias("__freq_label"), F.col("purchases_per_year").alias(target))
     return df.join(lookup, df[source] == lookup["__freq_label"], "left").drop("__freq_label")

@@ -12,6 +12,7 @@ from retailscope.functions.scoring import age_band
 from retailscope.operators.enrich import base_features, check_labels, enrich, unmapped_frequency_labels
 from retailscope.operators.quality import null_profile
 from retailscope.plans import reports, summaries
+from retailscope.sources.lookup import with_annual_frequency
 from tests.builders import labels, records
 
 
@@ -31,16 +32,24 @@ def test_unknown_and_missing_labels_are_listed_and_stop_the_run(spark):
     assert listed == {("Daily", 1), ("weekly", 1), (None, 1)}
     with pytest.raises(UnmappedFrequencyError) as err:
         enrich(df, labels(spark))
-    assert {label for label, _ in err.value.labels} == {"Daily", "weekly", None}
+    assert {r["label"] for r in err.value.labels.collect()} == {"Daily", "weekly", None}
 
 
-def test_error_names_every_unmapped_label(spark):
+def test_error_holds_every_unmapped_label(spark):
     # Made-up bad labels: "Daily" on three rows, then 1,200 labels on one row each.
     rows = [{"frequency_of_purchases": "Daily"}] * 3 + [{"frequency_of_purchases": f"Label {i}"} for i in range(1200)]
     with pytest.raises(UnmappedFrequencyError) as err:
         check_labels(base_features(records(spark, rows), labels(spark)))
-    assert err.value.labels[0] == ("Daily", 3)
-    assert len(err.value.labels) == 1201
+    assert "'Daily': 3, 'Label 0': 1" in str(err.value) and str(err.value).endswith("and others")
+    assert err.value.labels.count() == 1201
+
+
+@pytest.mark.parametrize("max_entries", [1, 100])
+def test_repeated_label_behaves_alike_at_any_table_size(spark, max_entries):
+    lookup = spark.createDataFrame([("Weekly", 52), ("Weekly", 50), ("Monthly", 12), (None, 3)], "label string, purchases_per_year int")
+    rows = records(spark, [{"frequency_of_purchases": f} for f in ("Weekly", "Monthly", "Daily", None)])
+    found = with_annual_frequency(rows, lookup, max_entries=max_entries).orderBy("customer_id").collect()
+    assert [r["purchase_freq_annual"] for r in found] == [52, 12, None, None]
 
 
 def test_nan_rating_counts_as_missing_and_is_imputed(spark):

@@ -24,6 +24,7 @@ VALIDATING = {
     "low_tenure_entry_points", "geo_organic_index", "geo_promo_heavy",
     "promo_sunset_candidates", "category_funnel", "kpi_strip", "value_pyramid", "tier_gap",
     "segment_cards", "geo_leaderboard", "geo_standout", "category_cards", "category_extremes",
+    "monthly_kpi_history", "dashboard_cube",
 }
 UNMAPPED_SQL = """
 SELECT count(*) FROM shopper_records r LEFT JOIN frequency_labels f ON r.frequency_of_purchases = f.label
