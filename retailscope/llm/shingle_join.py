@@ -10,14 +10,15 @@ Equal sets are one member of the tree. Shingles that no other member of a
 shared node has can't be part of any overlap, so a count of them bounds each
 member's similarity to all others. In a large group of copies, each altered in
 places of its own, that leaves those close enough to the original, which is the
-member with the largest share of common shingles.
+member whose beginning is the most common.
 
 Comparison goes in two steps, so that such groups need few comparisons. First
 each member is compared with its nodes' centres, the most common member of each.
 Where that leaves a node's members unconnected, they are told apart by their
 differences from the centre, the shingles that only one of the two has: if A is
 similar to B, but B isn't to the centre, B shares more than about half of A's
-differences. So members meet again only in the rarest of their differences.
+differences. So members meet again only in the rarest of their differences, and
+only if these are found in different components.
 Every link is confirmed on the whole texts.
 
 Similar documents share a node almost surely: with a similarity of 0.8, a pair
@@ -40,6 +41,10 @@ from retailscope.llm.storage import stored
 from retailscope.llm.words import chunks, window_hashes, word_hashes
 
 PATH = 32
+#: A member with a smaller share of its shingles in a centre is far from it.
+FAR = 0.2
+#: Percentage of shared shingles from which on one centre can stand for another.
+RELATED = 30
 
 
 def shingle_sets(texts: list[bytes | None], words_each: int) -> Iterator[np.ndarray]:
@@ -97,7 +102,8 @@ def _common(texts: DataFrame, words_each: int) -> DataFrame:
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     first, second = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "size_a", "size_b", "text_a", "text_b")
+    found = pairs.join(first, "a").join(second, "b")
+    return found.select("a", "b", "size_a", "size_b", "text_a", "text_b", *(c for c in pairs.columns if c == "component"))
 
 
 def _both_sets(batch: pa.RecordBatch, words_each: int) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
@@ -125,6 +131,21 @@ def _similar(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int)
     return _with_texts(pairs, texts).mapInArrow(confirmed, "a long, b long")
 
 
+def _with_references(meetings: DataFrame, texts: DataFrame, words_each: int) -> DataFrame:
+    """The meetings with another centre in place of each that is itself like a more common one.
+
+    Members of a large group then all meet the same centre, not also altered
+    copies of it, from which all would have the same differences.
+    """
+    centres = meetings.select(F.col("b.doc_id").alias("centre")).distinct()
+    between = meetings.where("b.company > a.company").join(centres, F.col("a.doc_id") == F.col("centre"), "left_semi")
+    related = _similar(_pairs(between), texts, words_each, RELATED).withColumnRenamed("b", "doc_id")
+    common = meetings.select("b.*").distinct().select("doc_id", F.struct("company", "doc_id").alias("rank"), F.struct("*").alias("other"))
+    best = related.join(common, "doc_id").groupBy(F.col("a").alias("centre")).agg(F.max_by("other", "rank").alias("other"))
+    found = meetings.join(best, F.col("b.doc_id") == F.col("centre"), "left").withColumn("b", F.coalesce("other", "b"))
+    return found.where("a.doc_id != b.doc_id")
+
+
 def _differences(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Each shingle that only one of member a and centre b has.
 
@@ -132,6 +153,12 @@ def _differences(pairs: DataFrame, texts: DataFrame, words_each: int, percent: i
     these differences a shares at least with any similar member that isn't alike.
     It follows from the triangle inequality: sets of sizes m and n are similar if
     they differ in no more than (100 - percent) / (100 + percent) * (m + n) shingles.
+    ``own`` marks shingles that a has and b lacks; any similar member has
+    ``least_own`` of them at least, as it has ``percent`` percent of a's shingles.
+
+    Members that share little with the centre are told apart by all their
+    shingles instead (``far``). Those at the limit have rows of both kinds, as a
+    similar member may be on its other side.
     """
 
     def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,32 +167,57 @@ def _differences(pairs: DataFrame, texts: DataFrame, words_each: int, percent: i
                 if sets is None:
                     continue
                 found, (m, n) = np.setxor1d(*sets, assume_unique=True), map(len, sets)
+                own = np.isin(found, sets[0], assume_unique=True)
+                shared, spare = m - int(own.sum()), (100 - percent) * m // 100
                 alike = (100 + percent) * len(found) <= (100 - percent) * (m + n)
                 fewest = ((100 + percent) * len(found) + (100 - percent) * (n - m)) // (2 * (100 + percent)) + 1
-                same = [pa.repeat(x, len(found)) for x in (batch.column(1)[i], batch.column(0)[i], pa.scalar(alike), pa.scalar(fewest))]
-                names = ["centre", "doc_id", "alike", "fewest", "shingle"]
-                yield pa.RecordBatch.from_arrays([*same, pa.array(found.view(np.int64))], names=names)
-
-    columns = "centre long, doc_id long, alike boolean, fewest long, shingle long"
+                least_own = m - shared - spare
+                if shared >= FAR * m:
+                    yield rows(batch, i, False, alike, max(fewest, least_own), least_own, found, own)
+                if shared < (FAR * 100 / percent + (100 - percent) / 100) * m:
+                    yield rows(batch, i, True, False, m - spare, m - spare, sets[0], np.ones(m, dtype=bool))
+
+    def rows(batch: pa.RecordBatch, i: int, *values) -> pa.RecordBatch:
+        *same, found, own = values
+        same = [pa.repeat(x, len(found)) for x in (batch.column(1)[i], batch.column(0)[i], batch.column(6)[i], *map(pa.scalar, same))]
+        names = ["centre", "doc_id", "component", "far", "alike", "fewest", "least_own", "shingle", "own"]
+        return pa.RecordBatch.from_arrays([*same, pa.array(found.view(np.int64)), pa.array(own)], names=names)
+
+    columns = "centre long, doc_id long, component long, far boolean, alike boolean, fewest long, least_own long, shingle long, own boolean"
     return _with_texts(pairs, texts).mapInArrow(differing, columns)
 
 
 def _sharing_differences(differences: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs a, b of members that may share as many differences from a centre as similar ones do.
 
-    With each member's differences in one order, rare ones first, similar members
-    share one before either has fewer left than it must share. ``members`` holds
-    each one's doc_id, size, count of common shingles and component.
+    Only members of different components matter, so a difference counts for a
+    member if one of another component has it. With each member's differences in
+    one order, rare ones first, similar members share one before either has fewer
+    left than it must share. ``members`` holds each one's doc_id, size and count
+    of common shingles.
     """
-    holders = differences.groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min("alike").alias("all_alike"))
-    rows = differences.join(holders.where("n > 1 and not all_alike"), ["centre", "shingle"])
-    member = Window.partitionBy("centre", "doc_id")
-    place = F.row_number().over(member.orderBy("n", "shingle"))
-    rows = rows.withColumn("early", place <= F.count("*").over(member) - F.col("fewest") + 1).where("early or not alike")
-    rows = stored(rows.select("centre", "shingle", "doc_id", "alike", "early").join(members, "doc_id"), "rare-differences")
-    a, b = (rows.select("centre", "shingle", F.struct(*rows.columns).alias(x)) for x in "ab")
-    pairs = a.where("a.early").join(b.where("not b.alike"), ["centre", "shingle"]).where("a.component != b.component")
-    pairs = pairs.where("a.alike or (b.early and a.doc_id < b.doc_id)")
+    place = ["centre", "far", "shingle"]
+    unlike = F.when(~F.col("alike"), F.col("component"))
+    holders = differences.groupBy(*place).agg(
+        F.count("*").alias("n"),
+        *(f("component").alias(c) for f, c in ((F.min, "low"), (F.max, "high"))),
+        *(f(unlike).alias(c) for f, c in ((F.min, "low_unlike"), (F.max, "high_unlike"))),
+    )
+    rows = differences.join(holders.where("low < high and low_unlike is not null"), place)
+    # One of two similar members isn't alike. For an alike member that is the other one.
+    rows = rows.where("not alike or low_unlike != component or high_unlike != component")
+    member = Window.partitionBy("centre", "far", "doc_id")
+    possible = F.count_if("own").over(member) >= F.col("least_own")
+    rank = F.row_number().over(member.orderBy("n", "shingle"))
+    rows = rows.withColumn("possible", possible).where("possible")
+    rows = rows.withColumn("early", rank <= F.count("*").over(member) - F.col("fewest") + 1).where("early or not alike")
+    rows = stored(rows.select(*place, "doc_id", "component", "alike", "early").join(members, "doc_id"), "rare-differences")
+    # b isn't alike. It meets alike members in any place, and others only where both are early.
+    a, b = (rows.select(*place, "alike", "early", F.struct(*rows.columns).alias(x)) for x in "ab")
+    meets = F.explode(F.when(F.col("early"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))
+    b = b.where("not alike").select(*place, meets.alias("alike"), "b")
+    pairs = a.where("early").drop("early").join(b, [*place, "alike"])
+    pairs = pairs.where("a.component != b.component and (alike or a.doc_id < b.doc_id)")
     size_a, size_b = F.col("a.size"), F.col("b.size")
     most = F.least("a.common", "b.common", size_a, size_b)
     return _pairs(pairs.where((100 + percent) * most >= percent * (size_a + size_b)))
@@ -193,7 +245,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words_each: int = 5) ->
         F.col("m.size").alias("size"),
     )
     several = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(nodes.join(several, "node", "left_semi"), "nodes")
+    company = F.sum("n").over(Window.partitionBy("doc_id"))
+    shared = stored(nodes.join(several, "node").withColumn("company", company).drop("n"), "nodes")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     texts = stored(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
@@ -201,20 +254,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words_each: int = 5) ->
     common = F.col("size") - F.coalesce("own", F.lit(0))
     shared = shared.join(_common(texts, words_each), "doc_id", "left").withColumn("common", common)
     shared = shared.where(100 * F.col("common") >= percent * F.col("size"))
-    shared = stored(shared.select("node", F.struct("doc_id", "size", "at", "common").alias("a")), "common-nodes")
-    centre = F.max_by("a", F.struct(F.col("a.common") / F.col("a.size"), -F.col("a.doc_id"))).alias("b")
+    shared = stored(shared.select("node", F.struct("doc_id", "size", "at", "common", "company").alias("a")), "common-nodes")
+    centre = F.max_by("a", F.struct("a.company", F.col("a.common") / F.col("a.size"), -F.col("a.doc_id"))).alias("b")
     meetings = shared.join(shared.groupBy("node").agg(centre), "node").where(F.col("a.doc_id") != F.col("b.doc_id"))
     groups = connected_components(_similar(_pairs(meetings.where(_possible(percent))), texts, words_each, percent))
 
     own_group = groups.select(F.col("node").alias("doc_id"), "component")
     grouped = shared.select("node", F.col("a.doc_id").alias("doc_id")).join(own_group, "doc_id", "left")
     grouped = grouped.groupBy("node").agg(*(f(F.coalesce("component", "doc_id")).alias(n) for f, n in ((F.min, "low"), (F.max, "high"))))
-    unconnected = _pairs(meetings.join(grouped.where("low < high"), "node", "left_semi"))
-    known = meetings.select("a.doc_id", "a.size", "a.common").distinct().join(own_group, "doc_id", "left")
-    known = known.withColumn("component", F.coalesce("component", "doc_id"))
+    unconnected = meetings.join(grouped.where("low < high"), "node", "left_semi")
+    unconnected = _pairs(_with_references(unconnected, texts, words_each))
+    components = F.coalesce("component", "a").alias("component")
+    unconnected = unconnected.join(own_group.withColumnRenamed("doc_id", "a"), "a", "left").select(*unconnected.columns, components)
+    known = meetings.select("a.doc_id", "a.size", "a.common").distinct()
     differences = stored(_differences(unconnected, texts, words_each, percent), "differences")
+    alike = differences.where("alike").select("doc_id", "centre").distinct()
     second = stored(_sharing_differences(differences, known, percent), "pairs")
-    groups = connected_components(groups.union(_similar(second, texts, words_each, percent)))
+    groups = connected_components(groups.union(alike).union(_similar(second, texts, words_each, percent)))
 
     smallest = members.select("set", F.col("m.doc_id").alias("node")).join(groups, "node", "left")
     smallest = smallest.select("set", F.coalesce("component", "node").alias("component"))
