@@ -8,7 +8,6 @@ left out of the training, calibrates the scores.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ BUCKETS = 1 << 15
 
 _SIZES = (1, 2, 3)
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], dtype=np.uint32)
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -98,20 +96,22 @@ def train_language_model(docs: DataFrame, training_documents: int = TRAINING_DOC
     """Learn from text and lang of ``docs``; rows without either are left out.
 
     Inverse document frequencies come from all texts. The weights are fitted to
-    about ``training_documents`` whole texts of each language, chosen by a hash.
+    about ``training_documents`` different whole texts of each language, chosen by a hash.
     None if no row is left.
     """
     texts = docs.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r.lang: r.n for r in texts.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
+    counts = texts.groupBy("lang").agg(F.count("*").alias("n"), F.countDistinct(F.xxhash64("text")).alias("different")).collect()
+    if not counts:
         return None
+    sizes = {r.lang: r.different for r in counts}
     languages = sorted(sizes)
-    idf = np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(texts))) + 1
+    idf = np.log((1 + sum(r.n for r in counts)) / (1 + _document_frequencies(texts))) + 1
 
     share = F.lit(0.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, training_documents / size)).otherwise(share)
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    # Copies of a text are taken or left together, and count once.
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +147,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             langs, scores = [], []
             for text in batch.column(1):
                 text = text.as_py()
-                if model is None or not text or not _LETTER.search(text):
+                if model is None or not text or not any(map(str.isalpha, text)):
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

@@ -50,7 +50,7 @@ def _leaf(docs: DataFrame, mix: Mix) -> list[Column]:
 
 def _filled(nodes: DataFrame, parents: list[str], name: str, mix: Mix) -> DataFrame:
     """Share each parent's ``budget`` among its nodes by weight, up to their ``most``."""
-    nodes = nodes.withColumn("weight", _looked_up(F.col(name), mix.weights, 1.0).cast("double"))
+    nodes = nodes.withColumn("weight", _looked_up(F.col(name), mix.weights, 1.0).cast("double")).where("weight > 0")
     siblings = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
     rising = siblings.orderBy(F.col("most") / F.col("weight"), name)
     used = F.coalesce(F.sum("most").over(rising.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -77,9 +77,9 @@ def leaf_budgets(leaves: DataFrame, mix: Mix) -> DataFrame:
     return leaves.join(budgets.select(*LEVELS, "budget"), list(LEVELS))
 
 
-def _place(seed: int) -> Column:
+def _place(seed: int, whole: str = "whole") -> Column:
     """Place of a document in the order of its leaf's last epoch, from 0 to 2**63 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "whole", "doc_id"), 1)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), whole, "doc_id"), 1)
 
 
 def _plan(sized: DataFrame, mix: Mix) -> DataFrame:
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The chosen documents, once for each ``epoch`` that has them, with their place in the tree.
 
     Tokens are counted as words. Documents without any, or without text, take up
-    no budget and are chosen never. A missing lang or source is a leaf of its
+    no budget and are chosen never, and neither are those below a weight of 0. A missing lang or source is a leaf of its
     own. Repeated rows have the same place in the order, so they are chosen or
     left together. Columns of ``docs`` named domain, language, origin, tokens or
     epoch are replaced.
@@ -117,7 +117,7 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     leaf = _leaf(docs, mix)
     plan = stored(_plan(stored(docs.select("doc_id", tokens.alias("tokens"), *leaf), "sizes"), mix), "plan")
     rows = docs.drop(*LEVELS, "tokens", "epoch").select("*", *leaf, tokens.alias("tokens")).where("tokens > 0")
-    rows = rows.join(plan.drop("budget"), list(LEVELS))
-    times = F.col("whole") + F.when(_place(mix.seed) <= F.col("last"), 1).otherwise(0)
+    rows = rows.join(plan.select(*LEVELS, F.struct("whole", "last").alias("_plan")), list(LEVELS))
+    times = F.col("_plan.whole") + F.when(_place(mix.seed, "_plan.whole") <= F.col("_plan.last"), 1).otherwise(0)
     epochs = F.when(times > 0, F.sequence(F.lit(0), (times - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
-    return rows.withColumn("epoch", F.explode(epochs)).drop("whole", "last")
+    return rows.withColumn("epoch", F.explode(epochs)).drop("_plan")

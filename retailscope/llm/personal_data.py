@@ -12,6 +12,7 @@ kind, selects the rest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml.classification import GBTClassifier
@@ -48,14 +49,27 @@ _NUMBER_PLANS = (
 )
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 FEATURES = ("kind", "length", "separated", "announced", "joined")
+#: Matches that are listed at once.
+BLOCK = 128
 #: Share of the accepted candidates that are expected to be personal data.
 PRECISION = 0.95
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """Matches from left to right, with the characters before each of them."""
+    """Matches from left to right, with the characters before each of them.
+
+    Adding to a list copies it, so matches are listed by blocks. A text with very
+    many of them takes time in proportion to their number.
+    """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found")).cast(f"struct<at:int,found:{_SPANS}>")
+
+    def from_place(at: Column, found: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(found).alias("found")).cast(f"struct<at:int,found:{found}>")
 
     def step(state: Column, part: Column) -> Column:
         piece, value = part["piece"], part["value"]
@@ -66,7 +80,14 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         )
         return F.struct(end.alias("at"), F.when(value.isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span))).alias("found"))
 
-    return F.aggregate(parts, start, step, lambda state: state["found"])
+    def block(state: Column, parts: Column) -> Column:
+        own = F.aggregate(parts, from_place(state["at"], _SPANS), step)
+        return _let(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["found"], F.array(o["found"])).alias("found")))
+
+    def blocks(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), lambda i: F.slice(parts, i, F.lit(BLOCK)))
+
+    return F.flatten(F.aggregate(_let(parts, blocks), from_place(F.lit(0), f"array<{_SPANS}>"), block, lambda state: state["found"]))
 
 
 def _digits(value: Column) -> Column:
@@ -187,5 +208,6 @@ def redact(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], clear, mark).alias("out"))
 
     done = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    clean = F.when(F.size("spans") > 0, done).otherwise(text)
-    return find_personal_data(docs, precision).withColumn("text", clean).select(docs.columns)
+    clean = F.when(F.size("spans") > 0, done).otherwise(text).alias("text")
+    found = find_personal_data(docs.select("text", F.struct("*").alias("_row")), precision)
+    return found.select(*(clean if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))

@@ -28,3 +28,10 @@ def test_odd_texts_and_no_training_rows(spark):
     assert found[3] == found[4] and len(found) == 6
     assert train_language_model(docs.limit(0)) is None
     assert {r.lang_pred for r in predict_languages(docs, None).collect()} == {"und"}
+
+
+def test_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "5 ²"), (2, "½ ③ 7"), (3, "7 a")], "doc_id long, text string")
+    model = train_language_model(spark.createDataFrame([("some text", "en"), ("ein Text", "de")] * 5, "text string, lang string"))
+    found = {r.doc_id: (r.lang_pred == "und", r.score) for r in predict_languages(docs, model).collect()}
+    assert found[1] == found[2] == (True, 0.0) and not found[3][0]

@@ -60,3 +60,11 @@ def test_chosen_documents_meet_their_budgets(spark):
         assert budget - 9 < got[leaf] <= budget + 1e-6
     assert len({(r.doc_id, r.epoch) for r in chosen}) == len(chosen)
     assert mix_sources(docs.limit(0), mix).collect() == []
+
+
+def test_nothing_is_chosen_below_a_weight_of_zero(spark):
+    rows = [(i, "some words here", ["en", "de"][i % 2], "s", i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, last long")
+    chosen = mix_sources(docs, Mix(weights={"de": 0.0}, share=0.5, epochs=1.0)).collect()
+    assert {r.lang for r in chosen} == {"en"} and all(r["last"] == r.doc_id for r in chosen)
+    assert len(chosen) == 20

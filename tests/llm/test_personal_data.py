@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from retailscope.llm.personal_data import find_personal_data, redact
 
@@ -71,3 +72,15 @@ def test_loosely_written_data(spark):
         assert [found[i] for i, _ in rows[: len(loose)]] == clean[: len(loose)]
         if not more:
             assert [found[i] for i, _ in rows] == clean
+
+
+def test_very_many_numbers_take_time_in_proportion(spark):
+    def seconds(n: int) -> float:
+        text = " , ".join(str(10**9 + 7919 * i) for i in range(n))
+        docs = spark.createDataFrame([(1, text + " a.b@c.de")], "doc_id long, text string")
+        start = time.perf_counter()
+        assert redact(docs).first().text.endswith("[EMAIL]")
+        return time.perf_counter() - start
+
+    seconds(10)
+    assert seconds(20_000) < 60
