@@ -18,12 +18,14 @@ from retailscope.sources.tables import table_path
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the severity model doesn't take for toxic."""
     model = train_severity(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    others = [c for c in docs.columns if c != "doc_id"]
-    return score_severity(docs, model, *others).where("not toxic").select(docs.columns)
+    kept = {c: f"kept_{c}" for c in docs.columns if c != "doc_id"}
+    rows = docs.select("doc_id", "text", *(F.col(c).alias(k) for c, k in kept.items()))
+    clean = score_severity(rows, model, *kept.values()).where("not toxic")
+    return clean.select(*(F.col(kept.get(c, c)).alias(c) for c in docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
+    """Of each group of near-duplicates the document with the smallest id, with all its rows if it has several."""
     copies = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
@@ -35,7 +37,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents by the corpus's target weights; those of scarce sources come several times."""
-    return mix_sources(docs, CORPUS_MIX).select(docs.columns)
+    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("_row"))
+    return mix_sources(rows, CORPUS_MIX).select("_row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
