@@ -64,7 +64,7 @@ def _paths(docs: DataFrame, words_each: int) -> DataFrame:
     """Size, identity and first shingles of each document's set."""
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             sizes, sets, starts = [], [], []
             for found in shingle_sets(batch.column(1).to_pylist(), words_each):
                 sizes.append(len(found))
@@ -106,6 +106,12 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select("a", "b", "size_a", "size_b", "text_a", "text_b", *(c for c in pairs.columns if c == "component"))
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, as pairs of texts take much memory once they are unpacked."""
+    for batch in batches:
+        yield from (batch.slice(start, 256) for start in range(0, len(batch), 256))
+
+
 def _both_sets(batch: pa.RecordBatch, words_each: int) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
     """The shingles of a and b for each pair; None if they aren't those meant, as a doc_id has several texts."""
     b, size_a, size_b = (batch.column(i).to_pylist() for i in (1, 2, 3))
@@ -120,7 +126,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int)
     """Those of the pairs a, b whose whole texts are similar enough."""
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             keep = []
             for sets in _both_sets(batch, words_each):
                 shared = len(np.intersect1d(*sets, assume_unique=True)) if sets else 0
@@ -162,7 +168,7 @@ def _differences(pairs: DataFrame, texts: DataFrame, words_each: int, percent: i
     """
 
     def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             for i, sets in enumerate(_both_sets(batch, words_each)):
                 if sets is None:
                     continue

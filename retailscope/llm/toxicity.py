@@ -140,14 +140,17 @@ def score_severity(docs: DataFrame, model: SeverityModel | None, *carried: str)
     model, have severity 0 and aren't toxic.
     """
 
+    # A carried text isn't sent twice.
+    sent = list(dict.fromkeys(["text", *carried]))
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.at_least(text.as_py()) if model and text.as_py() else np.zeros(1) for text in batch.column(1)]
             severity, toxic = pa.array([float(p.sum()) for p in found], pa.float64()), pa.array([bool(p[0] > 0.5) for p in found])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), severity, toxic, *batch.columns[2:]], names=["doc_id", "severity", "toxic", *carried]
+                [batch.column(0), severity, toxic, *(batch.column(1 + sent.index(c)) for c in carried)], names=["doc_id", "severity", "toxic", *carried]
             )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("_text"), *carried)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *sent)
     kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carried]
     return rows.mapInArrow(scored, ", ".join(["doc_id long", "severity double", "toxic boolean", *kinds]))
