@@ -18,9 +18,9 @@ from retailscope.sources.tables import table_path
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the severity model doesn't take for toxic."""
     model = train_severity(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    kept = {c: f"kept_{c}" for c in docs.columns if c != "doc_id"}
+    kept = {c: f"kept_{c}" for c in docs.columns if c not in ("doc_id", "text")}
     rows = docs.select("doc_id", "text", *(F.col(c).alias(k) for c, k in kept.items()))
-    clean = score_severity(rows, model, *kept.values()).where("not toxic")
+    clean = score_severity(rows, model, "text", *kept.values()).where("not toxic")
     return clean.select(*(F.col(kept.get(c, c)).alias(c) for c in docs.columns))
 
 
