@@ -9,7 +9,9 @@ second one, over counts of the few columns that the index is made of.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +21,24 @@ from retailscope.config import DEFAULT_CONFIG, SegmentationConfig
 from retailscope.functions.scoring import min_max_norm, weighted_sum
 
 APPROX_ACCURACY = 10_000
+# What can be computed apart from the rest.
+PARTS = ("bounds", "rating", "revenue", "loyalty")
 INDEX_KEYS = ["previous_purchases", "purchase_freq_annual", "subscriber_flag"]
 
 
 @dataclass(frozen=True)
 class FeatureStatistics:
-    rating_median: float | None
-    previous_min: int | None
-    previous_max: int | None
-    freq_min: int | None
-    freq_max: int | None
-    revenue_min: float | None
-    revenue_q1: float | None
-    revenue_q2: float | None
-    revenue_q3: float | None
-    revenue_max: float | None
-    loyalty_a_median: float | None
+    rating_median: float | None = None
+    previous_min: int | None = None
+    previous_max: int | None = None
+    freq_min: int | None = None
+    freq_max: int | None = None
+    revenue_min: float | None = None
+    revenue_q1: float | None = None
+    revenue_q2: float | None = None
+    revenue_q3: float | None = None
+    revenue_max: float | None = None
+    loyalty_a_median: float | None = None
     unmapped_rows: int = 0
     row_count: int = 0
 
@@ -90,48 +94,43 @@ def loyalty_index_a(
 def compute_feature_statistics(
     base: DataFrame,
     config: SegmentationConfig = DEFAULT_CONFIG,
-    loyalty_median: bool = True,
+    parts: Collection[str] = PARTS,
 ) -> FeatureStatistics:
     """Statistics of a frame of base features (see ``enrich.base_features``).
 
-    With ``loyalty_median=False`` the second job is skipped and
-    ``loyalty_a_median`` is left as ``None``.
+    Only the ``parts`` asked for are computed; the others are left as ``None``.
+    Each of bounds (with the counts of rows), rating and revenue takes one scan,
+    all in one job. The loyalty median takes the bounds and a second job.
     """
-    bounds = base.agg(
-        F.min("previous_purchases").alias("previous_min"),
-        F.max("previous_purchases").alias("previous_max"),
-        F.min("purchase_freq_annual").alias("freq_min"),
-        F.max("purchase_freq_annual").alias("freq_max"),
-        F.min("est_annual_revenue").alias("revenue_min"),
-        F.max("est_annual_revenue").alias("revenue_max"),
-        F.count_if(F.col("purchase_freq_annual").isNull()).alias("unmapped_rows"),
-        F.count(F.lit(1)).alias("row_count"),
-    )
+    queries = []
+    if "bounds" in parts or "loyalty" in parts:
+        queries.append(
+            base.agg(
+                F.min("previous_purchases").alias("previous_min"),
+                F.max("previous_purchases").alias("previous_max"),
+                F.min("purchase_freq_annual").alias("freq_min"),
+                F.max("purchase_freq_annual").alias("freq_max"),
+                F.min("est_annual_revenue").alias("revenue_min"),
+                F.max("est_annual_revenue").alias("revenue_max"),
+                F.count_if(F.col("purchase_freq_annual").isNull()).alias("unmapped_rows"),
+                F.count(F.lit(1)).alias("row_count"),
+            )
+        )
+    if "rating" in parts:
+        queries.append(exact_percentiles(base, "review_rating", [0.5], "rating"))
+    if "revenue" in parts:
+        queries.append(exact_percentiles(base, "est_annual_revenue", [0.0, 0.25, 0.5, 0.75, 1.0], "edges"))
     # Each side of these joins is a single row.
-    first = (
-        bounds.crossJoin(exact_percentiles(base, "review_rating", [0.5], "rating"))
-        .crossJoin(exact_percentiles(base, "est_annual_revenue", [0.25, 0.5, 0.75], "revenue_q"))
-        .first()
-    )
-    quartiles = first["revenue_q"] or [None, None, None]
-    median_a_value = None
-    if loyalty_median:
-        index_a = loyalty_index_a(first["previous_min"], first["previous_max"], first["freq_min"], first["freq_max"], config)
-        counts = base.groupBy(*INDEX_KEYS).agg(F.count(F.lit(1)).alias("n")).select(index_a.alias("index_a"), "n")
-        counts = counts.where("index_a is not null").groupBy("index_a").agg(F.sum("n").alias("n"))
-        median_a_value = counts.agg(F.percentile("index_a", F.lit(0.5), F.col("n")).alias("m")).first()["m"]
-    return FeatureStatistics(
-        rating_median=(first["rating"] or [None])[0],
-        previous_min=first["previous_min"],
-        previous_max=first["previous_max"],
-        freq_min=first["freq_min"],
-        freq_max=first["freq_max"],
-        revenue_min=first["revenue_min"],
-        revenue_q1=quartiles[0],
-        revenue_q2=quartiles[1],
-        revenue_q3=quartiles[2],
-        revenue_max=first["revenue_max"],
-        loyalty_a_median=median_a_value,
-        unmapped_rows=first["unmapped_rows"],
-        row_count=first["row_count"],
-    )
+    found = reduce(DataFrame.crossJoin, queries).first().asDict()
+    [rating_median] = found.pop("rating", None) or [None]
+    edges = found.pop("edges", None)
+    if edges:
+        found |= zip(["revenue_min", "revenue_q1", "revenue_q2", "revenue_q3", "revenue_max"], edges)
+    stats = FeatureStatistics(rating_median=rating_median, **found)
+    if "loyalty" not in parts:
+        return stats
+    index_a = loyalty_index_a(stats.previous_min, stats.previous_max, stats.freq_min, stats.freq_max, config)
+    counts = base.groupBy(*INDEX_KEYS).agg(F.count(F.lit(1)).alias("n")).select(index_a.alias("index_a"), "n")
+    counts = counts.where("index_a is not null").groupBy("index_a").agg(F.sum("n").alias("n"))
+    median = counts.agg(F.percentile("index_a", F.lit(0.5), F.col("n")).alias("m")).first()["m"]
+    return replace(stats, loyalty_a_median=median)

@@ -25,6 +25,7 @@ from retailscope.operators.enrich import (
     ENRICHED_CUSTOMERS_SQL,
     base_features,
     check_edges,
+    check_statistics,
     enrich,
     enrichment_ctes_sql,
     over_enriched_sql,
@@ -60,10 +61,10 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
     return base_features(_records(spark, data_dir), _labels(spark, data_dir), DEFAULT_CONFIG, keep=["exported_at"])
 
 
-def _scored(spark: SparkSession, data_dir: str, loyalty_median: bool = False) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """Scored rows of which only the columns that need no statistics but ``parts`` are filled."""
     base = _base(spark, data_dir)
-    stats = compute_feature_statistics(base, DEFAULT_CONFIG, loyalty_median=loyalty_median)
-    return scored_features(base, stats, DEFAULT_CONFIG)
+    return scored_features(base, compute_feature_statistics(base, DEFAULT_CONFIG, parts), DEFAULT_CONFIG)
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +199,11 @@ def repair_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the raw table and of the enriched output."""
     records = _records(spark, data_dir)
-    enriched = customers(spark, data_dir)
-    n = records.count()
-    return quality.table_shape(n, len(records.columns), enriched.count(), len(enriched.columns), spark)
+    base = base_features(records, _labels(spark, data_dir))
+    stats = compute_feature_statistics(base, DEFAULT_CONFIG, ["bounds", "revenue"])
+    check_statistics(base, stats)
+    enriched = scored_features(base, stats).select(*schema.ENRICHED_NAMES)
+    return quality.table_shape(stats.row_count, len(records.columns), enriched.count(), len(enriched.columns), spark)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +226,7 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).select(*KEY, "review_rating")
+    return _scored(spark, data_dir, "rating").select(*KEY, "review_rating")
 
 
 def yes_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,12 +250,12 @@ def organic_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def satisfaction_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).select(*KEY, "satisfaction_score")
+    return _scored(spark, data_dir, "rating").select(*KEY, "satisfaction_score")
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _base(spark, data_dir)
-    s = compute_feature_statistics(base, DEFAULT_CONFIG, loyalty_median=False)
+    s = compute_feature_statistics(base, DEFAULT_CONFIG, ["bounds"])
     return base.select(
         *KEY,
         min_max_norm("previous_purchases", s.previous_min, s.previous_max).alias("norm_previous"),
@@ -262,26 +265,26 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loyalty_index_a(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).select(*KEY, "loyalty_index_a")
+    return _scored(spark, data_dir, "bounds").select(*KEY, "loyalty_index_a")
 
 
 def loyalty_index_b(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).select(*KEY, "loyalty_index_b")
+    return _scored(spark, data_dir, "bounds", "rating").select(*KEY, "loyalty_index_b")
 
 
 def value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _base(spark, data_dir)
-    stats = compute_feature_statistics(base, DEFAULT_CONFIG, loyalty_median=False)
+    stats = compute_feature_statistics(base, DEFAULT_CONFIG, ["revenue"])
     check_edges(stats)
     return scored_features(base, stats).select(*KEY, "est_annual_revenue", "value_tier")
 
 
 def retention_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).select(*KEY, "retention_risk")
+    return _scored(spark, data_dir, "rating").select(*KEY, "retention_risk")
 
 
 def segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir, loyalty_median=True).select(*KEY, "loyalty_index_a", "segment")
+    return _scored(spark, data_dir, "loyalty").select(*KEY, "loyalty_index_a", "segment")
 
 
 def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
