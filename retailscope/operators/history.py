@@ -12,6 +12,7 @@ So a customer with very many versions is the work of many tasks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +67,26 @@ def customers_at(history: DataFrame, moment: dt.datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
 
 
+def with_previous_version(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each version of a customer once, as ``version``, with the one exported just before it as ``previous``.
+
+    Both are structs of the export time and ``columns``; ``previous`` is NULL for
+    a customer's first version. Rows equal in id and export time are copies. Rows
+    without one of the two are left out. As in ``version_history``, a customer's
+    days are separate tasks.
+    """
+    time = F.col(schema.EXPORTED_AT)
+    rows = records.where(time.isNotNull() & F.col("customer_id").isNotNull())
+    rows = rows.groupBy("customer_id", schema.EXPORTED_AT).agg(F.max(F.struct(*columns)).alias("state"))
+    versions = rows.select("customer_id", F.to_date(time).alias("day"), F.struct(schema.EXPORTED_AT, "state.*").alias("version"))
+    days = versions.groupBy("customer_id", "day").agg(F.max("version").alias("last"))
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    days = days.select("customer_id", "day", F.lag("last").over(by_day).alias("day_before"))
+    in_day = Window.partitionBy("customer_id", "day").orderBy(f"version.{schema.EXPORTED_AT}")
+    pairs = versions.withColumn("previous", F.lag("version").over(in_day)).join(days, ["customer_id", "day"])
+    return pairs.select("customer_id", "version", F.coalesce("previous", "day_before").alias("previous"))
+
+
 _STATE_SQL = ", ".join(STATE)
 VERSION_HISTORY_SQL = f"""
 WITH versions AS (

@@ -366,6 +366,17 @@ ORDER BY location NULLS FIRST
 """
 
 
+def sunset_customers(
+    customers: DataFrame, min_revenue: float = 1000, min_history: int = 30, config: SegmentationConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Loyal Promo-Driven customers of high revenue and long tenure, who would probably stay without promotions."""
+    return customers.filter(
+        (F.col("segment") == config.segment_labels[1])
+        & (F.col("est_annual_revenue") >= min_revenue)
+        & (F.col("previous_purchases") >= min_history)
+    )
+
+
 def promo_sunset_candidates(
     customers: DataFrame,
     min_revenue: float = 1000,
@@ -375,11 +386,7 @@ def promo_sunset_candidates(
 ) -> DataFrame:
     """High-revenue, long-tenure Loyal Promo-Driven customers, highest revenue first."""
     return (
-        customers.filter(
-            (F.col("segment") == config.segment_labels[1])
-            & (F.col("est_annual_revenue") >= min_revenue)
-            & (F.col("previous_purchases") >= min_history)
-        )
+        sunset_customers(customers, min_revenue, min_history, config)
         .select(
             "customer_id",
             "age",

@@ -34,7 +34,21 @@ from retailscope.operators.enrich import (
 )
 from retailscope.operators.snapshot import latest_per_customer
 from retailscope.operators.statistics import compute_feature_statistics
-from retailscope.plans import cube, dashboard, jobs, lookalikes, migration, monthly, reports, summaries
+from retailscope.plans import (
+    cube,
+    dashboard,
+    drift,
+    experiment,
+    jobs,
+    lookalikes,
+    migration,
+    monthly,
+    pace,
+    refresh,
+    reports,
+    sensitivity,
+    summaries,
+)
 from retailscope.plans import promo_effect as comparison
 from retailscope.sources.csv_export import read_enriched_csv, write_enriched_csv
 from retailscope.sources.csv_lines import parse_export_lines, rejected_export_lines
@@ -193,6 +207,32 @@ def repair_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.repair_job(parsed, _labels(spark, data_dir), work_dir(spark, "repaired_export"))[0]
 
 
+def refresh_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer base with a new export merged in, and every customer scored anew."""
+    new = parse_export_lines(read_csv_lines(spark, data_dir), keep=["file_name", "line_no"])
+    return refresh.refresh_job(new, _records(spark, data_dir), _labels(spark, data_dir), work_dir(spark, "customer_base")).customers
+
+
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of a new export differs from the existing records."""
+    return drift.export_drift(parse_export_lines(read_csv_lines(spark, data_dir)), _records(spark, data_dir))
+
+
+def observed_purchase_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated purchase frequencies against purchases seen between exports."""
+    return pace.observed_purchase_pace(_records(spark, data_dir), _labels(spark, data_dir))
+
+
+def loyalty_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loyal customers under every split of the loyalty index's weights."""
+    return sensitivity.loyalty_weight_sensitivity(latest_per_customer(_records(spark, data_dir)), _labels(spark, data_dir))
+
+
+def promo_sunset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who could lose their promotions, in two comparable groups, written as a table."""
+    return experiment.sunset_groups_job(enrich_latest_customers(spark, data_dir), work_dir(spark, "promo_sunset_groups"))
+
+
 # ---- profiling and cleaning --------------------------------------------------
 
 
@@ -555,3 +595,5 @@ CUSTOMER_VERSION_HISTORY_SQL = history.VERSION_HISTORY_SQL
 MONTHLY_KPI_HISTORY_SQL = monthly.MONTHLY_KPI_HISTORY_SQL
 DASHBOARD_CUBE_SQL = over_enriched_sql(cube.DASHBOARD_CUBE_SQL)
 PROMO_EFFECT_SQL = comparison.PROMO_EFFECT_SQL
+OBSERVED_PURCHASE_PACE_SQL = pace.OBSERVED_PURCHASE_PACE_SQL
+LOYALTY_WEIGHT_SENSITIVITY_SQL = sensitivity.LOYALTY_WEIGHT_SENSITIVITY_SQL

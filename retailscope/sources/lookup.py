@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from retailscope.config import DEFAULT_CONFIG
 
 
-def _counts(labels: DataFrame) -> DataFrame:
+def label_counts(labels: DataFrame) -> DataFrame:
     """Each label once; one that is repeated with different counts has the greatest."""
     present = labels.where(F.col("label").isNotNull())
     return present.groupBy("label").agg(F.max("purchases_per_year").cast("int").alias("purchases_per_year"))
 
 
 def _small_lookup(labels: DataFrame, max_entries: int) -> list | None:
-    rows = _counts(labels).limit(max_entries + 1).collect()
+    rows = label_counts(labels).limit(max_entries + 1).collect()
     return rows if len(rows) <= max_entries else None
 
 
@@ -56,5 +56,5 @@ def with_annual_frequency(
     col = annual_frequency_column(labels, source, max_entries)
     if col is not None:
         return df.withColumn(target, col)
-    lookup = _counts(labels).select(F.col("label").alias("__freq_label"), F.col("purchases_per_year").alias(target))
+    lookup = label_counts(labels).select(F.col("label").alias("__freq_label"), F.col("purchases_per_year").alias(target))
     return df.join(lookup, df[source] == lookup["__freq_label"], "left").drop("__freq_label")
