@@ -1,12 +1,11 @@
-"""Upsert streamed shopper records into a current-customer snapshot.
-
-Each micro-batch reduces its rows to the newest version per customer and
-merges them with the snapshot committed by the previous micro-batch, using
-the same ``max(struct(exported_at, ...))`` reduction as the batch snapshot.
-The reduction ignores arrival order, so a late row with an older export
-time never replaces a newer one, and exact repeats change nothing. A replay
-of a micro-batch after a restart starts from the snapshot before it and
-writes the same result again.
+"""A current-customer table kept up to date from streamed shopper records.
+
+Each micro-batch appends the newest version of each customer in it, so its work
+grows with the micro-batch and not with the table. Reading merges what was
+appended; every so many micro-batches the merged table is stored, so that readers
+start from there. Merging takes the newest version by export time and ignores
+the order of arrival, so late rows, exact repeats and a replayed micro-batch
+change nothing.
 """
 
 from __future__ import annotations
@@ -19,23 +18,30 @@ from retailscope import schema
 from retailscope.operators.snapshot import latest_per_customer
 from retailscope.streaming import epochs
 
+MERGE_EVERY = 50
+
 
 class SnapshotMerge:
-    """``foreachBatch`` handler keeping the snapshot under ``out_dir``."""
+    """``foreachBatch`` handler keeping updates and merged tables under ``out_dir``."""
 
-    def __init__(self, out_dir: str):
-        self.out_dir = out_dir
+    def __init__(self, out_dir: str, merge_every: int = MERGE_EVERY):
+        self.updates = os.path.join(out_dir, "updates")
+        self.merged = os.path.join(out_dir, "merged")
+        self.merge_every = merge_every
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = latest_per_customer(batch.select(*schema.RECORD_NAMES))
-        previous = epochs.read_latest(spark, self.out_dir, schema.RECORD_SCHEMA, before=epoch_id)
-        merged = updates if previous is None else latest_per_customer(previous.unionByName(updates))
-        epochs.commit_epoch(merged.repartition("customer_id").sortWithinPartitions("customer_id"), self.out_dir, epoch_id)
+        epochs.commit_epoch(latest_per_customer(batch.select(*schema.RECORD_NAMES)), self.updates, epoch_id)
+        if (epoch_id + 1) % self.merge_every == 0:
+            epochs.commit_epoch(self.snapshot(batch.sparkSession), self.merged, epoch_id)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
-        latest = epochs.read_latest(spark, self.out_dir, schema.RECORD_SCHEMA)
-        return latest if latest is not None else spark.createDataFrame([], schema.RECORD_SCHEMA)
+        """One row per customer, the newest version of all micro-batches so far."""
+        merged = epochs.latest_committed(spark, self.merged)
+        if merged is None:
+            return latest_per_customer(epochs.read_all(spark, self.updates, schema.RECORD_SCHEMA))
+        epoch, path = merged
+        later = epochs.read_all(spark, self.updates, schema.RECORD_SCHEMA, after=epoch)
+        return latest_per_customer(spark.read.schema(schema.RECORD_SCHEMA).parquet(path).unionByName(later))
 
 
 def start_snapshot_stream(
@@ -45,6 +51,7 @@ def start_snapshot_stream(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
 ):
     """Start the upsert stream over Parquet shopper records landing in ``records_dir``."""
     reader = spark.readStream.schema(schema.RECORD_SCHEMA)
@@ -52,7 +59,7 @@ def start_snapshot_stream(
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sink = SnapshotMerge(os.path.join(out_dir, "snapshot"))
+    sink = SnapshotMerge(os.path.join(out_dir, "snapshot"), merge_every)
     query = (
         reader.parquet(records_dir)
         .writeStream.foreachBatch(sink)
