@@ -35,6 +35,7 @@ from retailscope.operators.enrich import (
 from retailscope.operators.snapshot import latest_per_customer
 from retailscope.operators.statistics import compute_feature_statistics
 from retailscope.plans import (
+    clusters,
     cube,
     dashboard,
     drift,
@@ -233,6 +234,12 @@ def promo_sunset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.sunset_groups_job(enrich_latest_customers(spark, data_dir), work_dir(spark, "promo_sunset_groups"))
 
 
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in four groups that the data form by themselves; the groups' means are saved."""
+    latest = latest_customer_snapshot(spark, data_dir)
+    return clusters.clusters_job(latest, _labels(spark, data_dir), work_dir(spark, "customer_clusters")).customers
+
+
 # ---- profiling and cleaning --------------------------------------------------
 
 
