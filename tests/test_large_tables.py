@@ -35,6 +35,15 @@ def _rows(df) -> list:
     return sorted(map(str, df.collect()))
 
 
+def test_newest_versions_are_not_sorted_before_the_shuffle(spark):
+    versions = _versions(spark)
+    latest = latest_per_customer(versions)
+    before_shuffle = _plan(latest).rpartition("Exchange")[2]
+    assert "Sort" not in before_shuffle
+    assert _rows(latest) == _rows(latest_per_customer(versions, crowded=100))
+    assert latest.count() == 51
+
+
 def test_risk_alerts_keep_their_state_on_disk(spark, tmp_path):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key, None)
