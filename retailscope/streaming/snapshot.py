@@ -37,11 +37,17 @@ class SnapshotMerge:
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """One row per customer, the newest version of all micro-batches so far."""
         merged = epochs.latest_committed(spark, self.merged)
+        newest = epochs.latest_committed(spark, self.updates)
+        if merged is None and newest is not None and epochs.latest_committed(spark, self.updates, before=newest[0]) is None:
+            merged = newest  # The only micro-batch has one row per customer already.
         if merged is None:
             return latest_per_customer(epochs.read_all(spark, self.updates, schema.RECORD_SCHEMA))
         epoch, path = merged
+        table = spark.read.schema(schema.RECORD_SCHEMA).parquet(path)
+        if newest is None or newest[0] <= epoch:
+            return table
         later = epochs.read_all(spark, self.updates, schema.RECORD_SCHEMA, after=epoch)
-        return latest_per_customer(spark.read.schema(schema.RECORD_SCHEMA).parquet(path).unionByName(later))
+        return latest_per_customer(table.unionByName(later))
 
 
 def start_snapshot_stream(

@@ -44,6 +44,16 @@ def test_newest_versions_are_not_sorted_before_the_shuffle(spark):
     assert latest.count() == 51
 
 
+def test_snapshot_of_one_micro_batch_is_read_as_it_is(spark, tmp_path):
+    versions = _versions(spark)
+    versions.write.parquet(str(tmp_path / "landing"))
+    query, sink = start_snapshot_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    query.awaitTermination()
+    snapshot = sink.snapshot(spark)
+    assert "Exchange" not in _plan(snapshot)
+    assert _rows(snapshot) == _rows(latest_per_customer(versions))
+
+
 def test_risk_alerts_keep_their_state_on_disk(spark, tmp_path):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key, None)
