@@ -44,6 +44,14 @@ def test_newest_versions_are_not_sorted_before_the_shuffle(spark):
     assert latest.count() == 51
 
 
+def test_enriched_csv_files_have_a_greatest_size(spark, tmp_path):
+    rows = [{"purchase_amount_usd": 10.0 + i, "previous_purchases": i, "frequency_of_purchases": FREQUENCIES[i % 7][0]} for i in range(40)]
+    customers = enrich(records(spark, rows).coalesce(1), labels(spark))
+    path = write_enriched_csv(customers, str(tmp_path), max_rows_per_file=10)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert _rows(read_enriched_csv(spark, path)) == _rows(customers)
+
+
 def test_snapshot_of_one_micro_batch_is_read_as_it_is(spark, tmp_path):
     versions = _versions(spark)
     versions.write.parquet(str(tmp_path / "landing"))
