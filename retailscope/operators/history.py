@@ -3,10 +3,11 @@
 Each period holds one state of a customer, from the export that first had it
 until the export that changed it.
 
-A customer's versions are compared day by day, each day in a task of its own.
-What one day hands on to the next is one row for each customer and day: the
-state it ends with, the number of its periods and when the first of them starts.
-So a customer with very many versions is the work of many tasks.
+The versions of customers with very many of them are compared day by day, each
+day in a task of its own. What one day hands on to the next is one row for each
+customer and day: the state it ends with, the number of its periods and when the
+first of them starts. So such a customer is the work of many tasks. The versions
+of all others are compared in one go, for which they are shuffled once.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope import schema
+from retailscope.operators.snapshot import CROWDED, split_crowded
 
 STATE = [name for name in schema.RAW_NAMES if name != "customer_id"]
 
 
-def version_history(records: DataFrame) -> DataFrame:
+def version_history(records: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """One row for each period in which a customer's other columns stay the same.
 
     Adds valid_from, valid_to (the start of the customer's next period, NULL for
@@ -31,7 +33,27 @@ def version_history(records: DataFrame) -> DataFrame:
     Rows without an id or export time have no place in a history and are left out.
     """
     time = F.col(schema.EXPORTED_AT)
-    rows = records.where(time.isNotNull() & F.col("customer_id").isNotNull())
+    few, many = split_crowded(records.where(time.isNotNull() & F.col("customer_id").isNotNull()), crowded=crowded)
+    return _periods(few) if many is None else _periods(few).unionByName(_periods_by_day(many))
+
+
+def _periods(rows: DataFrame) -> DataFrame:
+    """The periods of customers whose versions fit in one task."""
+    rows = rows.select("customer_id", F.col(schema.EXPORTED_AT).alias("valid_from"), F.struct(*STATE).alias("state"))
+    by_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    changes = rows.withColumn("before", F.lag("state").over(by_time)).where("before is null or not (state <=> before)")
+    return changes.select(
+        "customer_id",
+        *(F.col(f"state.{name}").alias(name) for name in STATE),
+        "valid_from",
+        F.lead("valid_from").over(by_time).alias("valid_to"),
+        F.row_number().over(by_time).alias("version_no"),
+    )
+
+
+def _periods_by_day(rows: DataFrame) -> DataFrame:
+    """The same for customers with any number of versions."""
+    time = F.col(schema.EXPORTED_AT)
     rows = rows.select("customer_id", F.to_date(time).alias("day"), time.alias("valid_from"), F.struct(*STATE).alias("state"))
     in_day = Window.partitionBy("customer_id", "day").orderBy("valid_from")
     changes = rows.withColumn("before", F.lag("state").over(in_day)).where("before is null or not (state <=> before)")

@@ -44,6 +44,13 @@ def test_newest_versions_are_not_sorted_before_the_shuffle(spark):
     assert latest.count() == 51
 
 
+def test_history_shuffles_versions_once(spark):
+    versions = _versions(spark)
+    history = version_history(versions)
+    assert _plan(history).count("Exchange") == 1
+    assert _rows(history) == _rows(version_history(versions, crowded=100))
+
+
 def test_enriched_csv_files_have_a_greatest_size(spark, tmp_path):
     rows = [{"purchase_amount_usd": 10.0 + i, "previous_purchases": i, "frequency_of_purchases": FREQUENCIES[i % 7][0]} for i in range(40)]
     customers = enrich(records(spark, rows).coalesce(1), labels(spark))
