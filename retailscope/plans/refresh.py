@@ -13,6 +13,7 @@ from retailscope import schema
 from retailscope.config import DEFAULT_CONFIG, SegmentationConfig
 from retailscope.operators.enrich import enrich
 from retailscope.operators.repair import repair_records
+from retailscope.operators.snapshot import per_customer
 from retailscope.sources.tables import write_table
 
 log = logging.getLogger("retailscope")
@@ -37,11 +38,11 @@ def _with_origin(records: DataFrame, is_new: bool) -> DataFrame:
 def merge_records(usable: DataFrame) -> DataFrame:
     """One record for each customer: the last line of the last new file, or else the latest existing one.
 
-    ``change`` tells whether the customer is new, replaced or unchanged. Each task
-    keeps one record of a customer, so many records of one customer stay cheap.
+    ``change`` tells whether the customer is new, replaced or unchanged. Very many
+    records of one customer stay the work of many tasks.
     """
     rest = [c for c in schema.RAW_NAMES if c != "customer_id"]
-    merged = usable.groupBy("customer_id").agg(F.max(F.struct(*ORIGIN, *rest)).alias("kept"), F.every("is_new").alias("unknown"))
+    merged = per_customer(usable, F.max(F.struct(*ORIGIN, *rest)).alias("kept"), F.every("is_new").alias("unknown"))
     change = F.when(~F.col("kept.is_new"), "unchanged").when(F.col("unknown"), "new").otherwise("replaced")
     return merged.select("customer_id", *(f"kept.{c}" for c in rest), "kept.is_new", change.alias("change"))
 

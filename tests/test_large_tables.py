@@ -44,6 +44,11 @@ def test_newest_versions_are_not_sorted_before_the_shuffle(spark):
     assert latest.count() == 51
 
 
+def test_merged_records_are_not_sorted_before_the_shuffle(spark):
+    usable = _versions(spark).selectExpr("*", "false as is_new", "'a' as file_name", "1L as line_no")
+    assert "Sort" not in _plan(merge_records(usable)).rpartition("Exchange")[2]
+
+
 def test_history_shuffles_versions_once(spark):
     versions = _versions(spark)
     history = version_history(versions)
