@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,23 @@ NUMBERS = [name for name in COLUMNS if schema.TYPES[name].typeName() != "string"
 
 
 def _values(records: DataFrame, is_new: bool) -> DataFrame:
-    """One row for each value of each record, with the column it is in."""
+    """One row for each value of each record, with the column it is in.
+
+    Every column is read on its own, which is much cheaper than taking rows apart.
+    """
     cells = []
     for name in COLUMNS:
         number = clean_double(F.col(name).cast("double")) if name in NUMBERS else F.lit(None).cast("double")
         text = F.lit(None).cast("string") if name in NUMBERS else F.col(name)
-        cells.append(F.struct(F.lit(name).alias("column_name"), number.alias("number"), text.alias("text")))
-    return records.select(F.inline(F.array(*cells))).withColumn("is_new", F.lit(is_new))
+        cells.append(records.select(F.lit(name).alias("column_name"), number.alias("number"), text.alias("text"), F.lit(is_new).alias("is_new")))
+    return reduce(DataFrame.unionByName, cells)
+
+
+def _totals(records: DataFrame, side: str) -> DataFrame:
+    """Rows and present values of each column, NULL if there are none."""
+    present = [F.count(clean_double(F.col(c).cast("double")) if c in NUMBERS else F.col(c)).alias(c) for c in COLUMNS]
+    totals = records.agg(F.count(F.lit(1)).alias("rows"), *present).unpivot("rows", COLUMNS, "column_name", "present")
+    return totals.select("column_name", *(F.nullif(F.col(c), F.lit(0)).alias(f"{side}_{c}") for c in ("rows", "present")))
 
 
 def export_drift(new: DataFrame, existing: DataFrame) -> DataFrame:
@@ -36,10 +48,7 @@ def export_drift(new: DataFrame, existing: DataFrame) -> DataFrame:
         F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("existing")
     )
     present = F.col("number").isNotNull() | F.col("text").isNotNull()
-    totals = counts.groupBy("column_name").agg(
-        *(F.sum(c).alias(f"{c}_rows") for c in ("new", "existing")),
-        *(F.sum(F.when(present, F.col(c))).alias(f"{c}_present") for c in ("new", "existing")),
-    )
+    totals = _totals(new, "new").join(_totals(existing, "existing"), "column_name")
     # A row for each column; there are as many as the schema has.
     shares = counts.where(present).join(F.broadcast(totals), "column_name")
     shares = shares.withColumn("gap", F.try_divide("new", "new_present") - F.try_divide("existing", "existing_present"))

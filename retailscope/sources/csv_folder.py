@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope import schema
-from retailscope.sources.csv_lines import split_fields, typed_record_columns
+from retailscope.sources.csv_lines import split_fields, typed_records
 from retailscope.sources.tables import work_dir, write_table
 
 
@@ -41,7 +41,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     data = lines.join(headers, "path").where((F.col("place") != F.col("start")) & (F.trim("line") != ""))
     data = data.withColumn("fields", split_fields(F.col("line")))
     fits = F.size("fields") == F.size("header")
-    return data.where(fits).select("source_file", *typed_record_columns()), data.where(~fits).select("source_file", "line")
+    return typed_records(data.where(fits), ["source_file"]).select("source_file", *schema.RAW_NAMES), data.where(~fits).select("source_file", "line")
 
 
 def import_export_folder(spark: SparkSession, folder: str) -> DataFrame:

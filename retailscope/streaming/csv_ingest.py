@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailscope import schema
-from retailscope.sources.csv_lines import MAX_BROADCAST_FILES, split_fields, typed_record_columns
+from retailscope.sources.csv_lines import MAX_BROADCAST_FILES, split_fields, typed_records
 from retailscope.streaming import epochs
 
 REJECT_SCHEMA = T.StructType(
@@ -74,7 +74,7 @@ class CsvIngest:
             ok = bound.filter(has_header & (F.col("field_count") == F.col("expected_count")))
             bad = bound.filter(has_header & (F.col("field_count") != F.col("expected_count")))
             still_waiting = bound.filter(~has_header).select("file_name", "line_no", "line")
-            epochs.commit_epoch(ok.select(*typed_record_columns()), self.path("records"), epoch_id)
+            epochs.commit_epoch(typed_records(ok), self.path("records"), epoch_id)
             epochs.commit_epoch(
                 bad.select(
                     "file_name",

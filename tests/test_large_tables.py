@@ -84,3 +84,10 @@ def test_risk_alerts_keep_their_state_on_disk(spark, tmp_path):
     assert state["numRowsTotal"] == 51
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
     assert spark.conf.get(key, None) == before
+
+
+def test_drift_reads_columns_and_never_takes_rows_apart(spark):
+    versions = _versions(spark)
+    drift = export_drift(versions.where("customer_id < 50"), versions)
+    assert "inline" not in _plan(drift)
+    assert {r.column_name: r.distance for r in drift.collect()}["color"] == 0
