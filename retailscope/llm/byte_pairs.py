@@ -46,32 +46,68 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        #: Every beginning of a token, and whether it is a token itself.
+        self.beginnings = {token[:n]: False for token in ranks for n in range(1, len(token))} | dict.fromkeys(ranks, True)
+        self.halves = _Remembered(self._halves)
         self.follows = _Remembered(self._follows)
         self.pieces = _Remembered(self._piece)
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """Merge neighbours of the lowest rank until no two of them make a token."""
+    def merged(self, data: bytes, most: int = 1) -> list[bytes]:
+        """Merge neighbours of the lowest rank until no two of them make a token, or ``most`` parts are left."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > most:
             rank, at = min((self.ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if rank == 1 << 40:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _halves(self, token: bytes) -> list[bytes]:
+        """The two tokens whose merge makes this one; none for a single byte, or if no merges lead to it."""
+        parts = self.merged(token, most=2)
+        return parts if len(parts) == 2 else []
+
     def _follows(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether the second token stays as it is behind the first; the first may be empty."""
-        return self.merged(pair[0] + pair[1]) == [token for token in pair if token]
+        """Whether the second token stays as it is behind the first; the first may be empty.
+
+        Merges are taken back from the latest on. The tokens stay apart if their
+        neighbouring parts never make a token that would have been merged earlier.
+        """
+        left, right = pair
+        if any(len(token) > 1 and not self.halves[token] for token in pair):
+            return False
+        if not left:
+            return True
+        ranks, halves = self.ranks, self.halves
+        limit = 1 << 40
+        while ranks.get(left + right, 1 << 40) >= limit:
+            of_left = ranks[left] if len(left) > 1 else -1
+            of_right = ranks[right] if len(right) > 1 else -1
+            if of_left < 0 and of_right < 0:
+                return True
+            # Of equal ranks, the merge further left comes first.
+            if of_left > of_right:
+                limit, left = of_left, halves[left][1]
+            else:
+                limit, right = of_right + 1, halves[right][0]
+        return False
 
     def last_tokens(self, data: bytes, known: list[bytes] = ()) -> list[bytes]:
         """The last token of each prefix's encoding; ``known`` has those of the first prefixes."""
-        last = list(known)
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = data[start:end]
-                if token in self.ranks and self.follows[last[start - 1] if start else b"", token]:
-                    last.append(token)
-                    break
+        done, size = len(known), len(data)
+        last = [*known, *[None] * (size - done)]
+        beginnings, follows = self.beginnings, self.follows
+        # Tokens are tried by where they start, so the first that fits is the longest.
+        for start in range(max(0, done + 1 - self.longest), size):
+            before = last[start - 1] if start else b""
+            for end in range(start, size):
+                if last[end] is None:
+                    token = data[start : end + 1]
+                    whole = beginnings.get(token)
+                    if whole is None:
+                        break
+                    if whole and follows[before, token]:
+                        last[end] = token
         return last
 
     def replaced(self, data: bytes, last: list[bytes], start: int, end: int, new: bytes) -> tuple[bytes, list[bytes]]:

@@ -8,7 +8,7 @@ import struct
 import pytest
 import tiktoken
 
-from retailscope.llm.byte_pairs import PIECES, byte_pairs, decode_documents, encode_documents, read_ranks
+from retailscope.llm.byte_pairs import PIECES, BytePairs, byte_pairs, decode_documents, encode_documents, read_ranks
 
 TEXTS = [None, "", " ", "\n\n  \t x", "It's 12345 über-naïve — 東京 🙂🙂", "a" * 3000, " " * 500 + "end", "<|endoftext|>", "\x00 é́"]
 
@@ -44,3 +44,28 @@ def test_appends_and_edits_equal_a_new_encoding():
         end = rnd.randint(start, min(len(data), start + 5))
         edited, found = pairs.replaced(data, last, start, end, rnd.choice([b"", b"the", b"x"]))
         assert found == pairs.last_tokens(edited)
+
+
+def test_new_words_take_no_merges_of_their_own():
+    class Counted(BytePairs):
+        merges = 0
+
+        def merged(self, *args, **options):
+            self.merges += 1
+            return super().merged(*args, **options)
+
+    counted, rnd = Counted(byte_pairs(read_ranks()).ranks), random.Random(7)
+    words = {"".join(rnd.choices("theingaosr", k=12)) for _ in range(2000)}
+    used = {token for word in words for token in counted.last_tokens(word.encode())}
+    first = counted.merges
+    assert first < 2 * len(used)
+    for word in words:
+        counted.last_tokens(word[::-1].encode())
+    assert counted.merges - first < len(words) / 10
+
+
+def test_pairs_stay_apart_as_merging_leaves_them():
+    pairs, rnd = byte_pairs(read_ranks()), random.Random(9)
+    tokens = sorted(pairs.ranks, key=len)[:2000]
+    for left, right in (rnd.choices(tokens, k=2) for _ in range(5000)):
+        assert pairs.follows[left, right] == (pairs.merged(left + right) == [left, right])
