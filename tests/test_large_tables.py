@@ -8,7 +8,7 @@ import random
 
 from retailscope.operators.enrich import enrich
 from retailscope.operators.history import version_history
-from retailscope.operators.snapshot import latest_per_customer
+from retailscope.operators.snapshot import latest_per_customer, parts_for, split_crowded
 from retailscope.plans.drift import export_drift
 from retailscope.plans.refresh import merge_records
 from retailscope.sources.csv_export import read_enriched_csv, write_enriched_csv
@@ -44,6 +44,14 @@ def test_newest_versions_are_not_sorted_before_the_shuffle(spark):
     assert latest.count() == 51
 
 
+def test_parts_of_the_shuffle_keep_their_size(spark):
+    versions = _versions(spark)
+    few, _ = split_crowded(versions, part_records=30)
+    assert few.rdd.getNumPartitions() == 15
+    assert _rows(few) == _rows(versions)
+    assert [parts_for(n) for n in (0, 5_000_000, 50_000_000, 300_000_000, 4_000_000_000)] == [0, 10, 100, 200, 2000]
+
+
 def test_merged_records_are_not_sorted_before_the_shuffle(spark):
     usable = _versions(spark).selectExpr("*", "false as is_new", "'a' as file_name", "1L as line_no")
     assert "Sort" not in _plan(merge_records(usable)).rpartition("Exchange")[2]
