@@ -2,7 +2,8 @@
 
 Every prefix of a piece of text has one valid encoding, and that is the valid
 encoding of a shorter prefix with one token more. Storing this last token for
-each prefix is enough to read off the encoding of any of them. Appended bytes
+each prefix is enough to read off the encoding of any of them. To encode a piece
+once, only the prefixes on the way to its end are worked out. Appended bytes
 leave earlier entries as they are, and after an edit only entries from there to
 where they agree with the old ones again are worked out anew.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -124,17 +126,39 @@ class BytePairs:
         return edited, found
 
     def encode_piece(self, data: bytes) -> list[int]:
-        """Ids of one piece; a piece that is a token is encoded as that."""
-        if data in self.ranks:
-            return [self.ranks[data]]
-        last, ids, end = self.last_tokens(data), [], len(data)
-        while end:
-            ids.append(self.ranks[last[end - 1]])
-            end -= len(last[end - 1])
+        """Ids of one piece; a piece that is a token is encoded as that.
+
+        Prefixes that end with the longest tokens are looked at first, and those
+        still waiting when the whole piece is reached are never worked out.
+        """
+        ranks, beginnings, follows = self.ranks, self.beginnings, self.follows
+        if data in ranks:
+            return [ranks[data]]
+        size, reached, before = len(data), 0, b""
+        last, waiting = [None] * (size + 1), []
+        while reached < size:
+            for end in range(reached + 1, size + 1):
+                token = data[reached:end]
+                whole = beginnings.get(token)
+                if whole is None:
+                    break
+                if whole and last[end] is None:
+                    waiting.append((before, token, end))
+            while True:
+                before, token, end = waiting.pop()
+                if last[end] is None and follows[before, token]:
+                    break
+            last[end] = before = token
+            reached = end
+        ids = []
+        while reached:
+            ids.append(ranks[last[reached]])
+            reached -= len(last[reached])
         return ids[::-1]
 
     def _piece(self, piece: str) -> bytes:
-        return np.array(self.encode_piece(piece.encode()), dtype="<u4").tobytes()
+        ids = self.encode_piece(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""

@@ -69,3 +69,23 @@ def test_pairs_stay_apart_as_merging_leaves_them():
     tokens = sorted(pairs.ranks, key=len)[:2000]
     for left, right in (rnd.choices(tokens, k=2) for _ in range(5000)):
         assert pairs.follows[left, right] == (pairs.merged(left + right) == [left, right])
+
+
+def test_pieces_are_encoded_without_working_out_every_prefix():
+    pairs, rnd = BytePairs(byte_pairs(read_ranks()).ranks), random.Random(11)
+    follows = pairs.follows
+
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, pair):
+            self.asked += 1
+            return follows[pair]
+
+    words = ["".join(rnd.choices(["the", "ing", "tion", "able", "er", "ou"], k=6)).encode() for _ in range(500)]
+    pairs.follows = every = Counted()
+    last = [pairs.last_tokens(word)[-1] for word in words]
+    pairs.follows = needed = Counted()
+    ids = [pairs.encode_piece(word) for word in words]
+    assert [pairs.tokens[i[-1]] for i in ids] == last
+    assert needed.asked < 0.7 * every.asked
